@@ -1,0 +1,21 @@
+-- Newest 2,000 commented, counted reviews of active stores per (country, partner) pair, 2026-01-12 to 2026-02-08.
+WITH x AS (
+  SELECT s.country, s.partner,
+         strftime(date_trunc('week', r.created_date), '%Y-%m-%d') AS period, s.store_id, s.store_name, s.city,
+         r.rating, r.comment, CAST(r.created_ts AS VARCHAR) AS created_at, o.order_ref, r.created_ts
+  FROM reviews r
+  JOIN stores s ON r.store_id = s.store_id
+  LEFT JOIN delivery_orders o ON r.order_id = o.order_id
+  WHERE s.country IS NOT NULL AND s.partner IS NOT NULL AND s.status = 'active' AND s.lifecycle = 'ready_for_work'
+    AND r.created_date BETWEEN DATE '2026-01-12' AND DATE '2026-02-08'
+    AND r.comment IS NOT NULL AND length(trim(r.comment, ' ')) > 0
+    AND coalesce(r.is_ignored, false) = false
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY country, partner ORDER BY created_ts DESC NULLS LAST,
+         period NULLS FIRST, store_id NULLS FIRST, store_name NULLS FIRST, city NULLS FIRST, rating NULLS FIRST,
+         comment NULLS FIRST, created_at NULLS FIRST, order_ref NULLS FIRST) AS pos
+  FROM x
+)
+SELECT country, partner, period, store_id, store_name, city, rating, comment, created_at, order_ref
+FROM n WHERE pos <= 2000
+ORDER BY country, partner, pos

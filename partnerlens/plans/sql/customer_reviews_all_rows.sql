@@ -1,0 +1,13 @@
+-- Every commented, counted reviews of active NORDA (ua) stores dated 2026-01-12 to 2026-02-08,
+-- with the order reference when the order exists.
+SELECT strftime(date_trunc('week', r.created_date), '%Y-%m-%d') AS period, s.store_id, s.store_name, s.city,
+       r.rating, r.comment, CAST(r.created_ts AS VARCHAR) AS created_at, o.order_ref
+FROM reviews r
+JOIN stores s ON r.store_id = s.store_id
+LEFT JOIN delivery_orders o ON r.order_id = o.order_id
+WHERE s.country = 'ua' AND s.partner = 'NORDA' AND s.status = 'active' AND s.lifecycle = 'ready_for_work'
+  AND r.created_date BETWEEN DATE '2026-01-12' AND DATE '2026-02-08'
+  AND r.comment IS NOT NULL AND length(trim(r.comment, ' ')) > 0
+  AND coalesce(r.is_ignored, false) = false
+ORDER BY r.created_ts DESC NULLS LAST, 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST,
+         5 NULLS FIRST, 6 NULLS FIRST, 7 NULLS FIRST, 8 NULLS FIRST

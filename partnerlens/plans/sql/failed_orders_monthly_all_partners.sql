@@ -1,0 +1,11 @@
+-- Monthly placed, delivered and failed orders for every (country, partner) pair.
+SELECT s.country, s.partner, strftime(o.order_date, '%Y-%m') AS period,
+       count(*)::BIGINT AS total_placed,
+       count(*) FILTER (WHERE o.state = 'delivered')::BIGINT AS delivered,
+       count(*) FILTER (WHERE o.state <> 'delivered')::BIGINT AS failed_total,
+       count(*) FILTER (WHERE o.state <> 'delivered')::DOUBLE / count(*) * 100 AS failed_rate_pct
+FROM delivery_orders o JOIN stores s ON o.store_id = s.store_id
+WHERE s.country IS NOT NULL AND s.partner IS NOT NULL
+  AND o.order_date BETWEEN DATE '2025-09-01' AND DATE '2026-01-31'
+GROUP BY 1, 2, 3
+ORDER BY 1, 2, 3

@@ -1,0 +1,11 @@
+-- Weekly placed, delivered and failed orders of NORDA (ua), weeks 2026-01-12 to 2026-02-08.
+SELECT strftime(date_trunc('week', o.order_date), '%Y-%m-%d') AS period,
+       count(*)::BIGINT AS total_placed,
+       count(*) FILTER (WHERE o.state = 'delivered')::BIGINT AS delivered,
+       count(*) FILTER (WHERE o.state <> 'delivered')::BIGINT AS failed_total,
+       count(*) FILTER (WHERE o.state <> 'delivered')::DOUBLE / count(*) * 100 AS failed_rate_pct
+FROM delivery_orders o JOIN stores s ON o.store_id = s.store_id
+WHERE s.country = 'ua' AND s.partner = 'NORDA'
+  AND o.order_date BETWEEN DATE '2026-01-12' AND DATE '2026-02-08'
+GROUP BY 1
+ORDER BY 1

@@ -1,0 +1,9 @@
+-- Monthly resolution rows of undelivered NORDA (ua) orders by reason and actor, dated by the order.
+SELECT strftime(o.order_date, '%Y-%m') AS period, r.reason, r.actor_type, count(*)::BIGINT AS cnt
+FROM order_resolutions r
+JOIN delivery_orders o ON r.order_id = o.order_id
+JOIN stores s ON o.store_id = s.store_id
+WHERE s.country = 'ua' AND s.partner = 'NORDA' AND o.state <> 'delivered'
+  AND o.order_date BETWEEN DATE '2025-09-01' AND DATE '2026-01-31'
+GROUP BY 1, 2, 3
+ORDER BY 1, 4 DESC, 2 NULLS FIRST, 3 NULLS FIRST

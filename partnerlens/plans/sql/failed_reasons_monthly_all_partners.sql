@@ -1,0 +1,10 @@
+-- Monthly resolution rows of undelivered orders by reason and actor for every (country, partner) pair.
+SELECT s.country, s.partner, strftime(o.order_date, '%Y-%m') AS period, r.reason, r.actor_type,
+       count(*)::BIGINT AS cnt
+FROM order_resolutions r
+JOIN delivery_orders o ON r.order_id = o.order_id
+JOIN stores s ON o.store_id = s.store_id
+WHERE s.country IS NOT NULL AND s.partner IS NOT NULL AND o.state <> 'delivered'
+  AND o.order_date BETWEEN DATE '2025-09-01' AND DATE '2026-01-31'
+GROUP BY 1, 2, 3, 4, 5
+ORDER BY 1, 2, 3, 6 DESC, 4 NULLS FIRST, 5 NULLS FIRST

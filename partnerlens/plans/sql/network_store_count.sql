@@ -1,0 +1,4 @@
+-- Number of active, ready NORDA (ua) stores.
+SELECT count(*)::BIGINT AS network_store_count
+FROM stores
+WHERE country = 'ua' AND partner = 'NORDA' AND status = 'active' AND lifecycle = 'ready_for_work'

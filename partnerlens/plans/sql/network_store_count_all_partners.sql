@@ -1,0 +1,7 @@
+-- Number of active, ready stores of every (country, partner) pair, 0 for pairs with none.
+SELECT country, partner,
+       count(*) FILTER (WHERE status = 'active' AND lifecycle = 'ready_for_work')::BIGINT AS network_store_count
+FROM stores
+WHERE country IS NOT NULL AND partner IS NOT NULL
+GROUP BY 1, 2
+ORDER BY 1, 2

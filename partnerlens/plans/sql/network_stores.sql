@@ -1,0 +1,6 @@
+-- Active, ready NORDA (ua) stores by name, first 1,000.
+SELECT store_id, store_name, city
+FROM stores
+WHERE country = 'ua' AND partner = 'NORDA' AND status = 'active' AND lifecycle = 'ready_for_work'
+ORDER BY store_name ASC NULLS FIRST, store_id
+LIMIT 1000

@@ -1,0 +1,14 @@
+-- Weighted acceptance, availability and rating of NORDA (ua) stores over stamps from
+-- 2026-02-04 00:00 up to the end of 2026-02-11; always one row.
+WITH m AS (
+  SELECT (sum(f.acceptance_value * f.acceptance_weight) * 10000)::HUGEINT AS a_n, sum(f.acceptance_weight)::HUGEINT AS a_w,
+         (sum(f.availability_value * f.availability_weight) * 10000)::HUGEINT AS v_n, sum(f.availability_weight)::HUGEINT AS v_w,
+         (sum(f.rating_value * f.rating_weight) * 10000)::HUGEINT AS r_n, sum(f.rating_weight)::HUGEINT AS r_w
+  FROM store_metrics f JOIN stores s ON f.store_id = s.store_id
+  WHERE s.country = 'ua' AND s.partner = 'NORDA'
+    AND f.metric_ts >= TIMESTAMP '2026-02-04 00:00:00' AND f.metric_ts < TIMESTAMP '2026-02-12 00:00:00'
+)
+SELECT ((2 * a_n + 10 * a_w) // (20 * nullif(a_w, 0))) / 10.0 AS acceptance_rate,
+       ((2 * v_n + 10 * v_w) // (20 * nullif(v_w, 0))) / 10.0 AS availability_rate,
+       ((2 * r_n + 10 * r_w) // (20 * nullif(r_w, 0))) / 1000.0 AS avg_rating
+FROM m

@@ -1,0 +1,18 @@
+-- Monthly weighted acceptance, availability and rating of NORDA (ua) stores from weekly metrics,
+-- stamps from 2025-09-01 00:00 to 2026-01-31 00:00; rounded half up from the exact quotient.
+WITH m AS (
+  SELECT strftime(f.metric_ts, '%Y-%m') AS period,
+         (sum(f.acceptance_value * f.acceptance_weight) * 10000)::HUGEINT AS a_n, sum(f.acceptance_weight)::HUGEINT AS a_w,
+         (sum(f.availability_value * f.availability_weight) * 10000)::HUGEINT AS v_n, sum(f.availability_weight)::HUGEINT AS v_w,
+         (sum(f.rating_value * f.rating_weight) * 10000)::HUGEINT AS r_n, sum(f.rating_weight)::HUGEINT AS r_w
+  FROM store_metrics f JOIN stores s ON f.store_id = s.store_id
+  WHERE s.country = 'ua' AND s.partner = 'NORDA'
+    AND f.metric_ts >= TIMESTAMP '2025-09-01 00:00:00' AND f.metric_ts <= TIMESTAMP '2026-01-31 00:00:00'
+  GROUP BY 1
+)
+SELECT period,
+       ((2 * a_n + 10 * a_w) // (20 * nullif(a_w, 0))) / 10.0 AS acceptance_rate,
+       ((2 * v_n + 10 * v_w) // (20 * nullif(v_w, 0))) / 10.0 AS availability_rate,
+       ((2 * r_n + 10 * r_w) // (20 * nullif(r_w, 0))) / 1000.0 AS avg_rating
+FROM m
+ORDER BY 1

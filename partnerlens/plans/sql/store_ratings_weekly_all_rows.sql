@@ -1,0 +1,12 @@
+-- Mean rating, review count and comment count per active NORDA (ua) store and week of counted reviews,
+-- weeks 2026-01-12 to 2026-02-08, every row.
+SELECT strftime(date_trunc('week', r.created_date), '%Y-%m-%d') AS period, s.store_id,
+       avg(r.rating) AS avg_review_rating,
+       count(*)::BIGINT AS reviews_count,
+       count(*) FILTER (WHERE r.comment IS NOT NULL AND length(trim(r.comment, ' ')) > 0)::BIGINT AS comments_count
+FROM reviews r JOIN stores s ON r.store_id = s.store_id
+WHERE s.country = 'ua' AND s.partner = 'NORDA' AND s.status = 'active' AND s.lifecycle = 'ready_for_work'
+  AND r.created_date BETWEEN DATE '2026-01-12' AND DATE '2026-02-08'
+  AND coalesce(r.is_ignored, false) = false
+GROUP BY 1, 2
+ORDER BY 1, 2

@@ -1,0 +1,56 @@
+-- Store-by-week scorecard for every distinct report request: the request's active stores and
+-- its own four complete weeks before its as_of date.
+WITH req AS (
+  SELECT DISTINCT request_id, country, partner,
+         as_of - CAST(isodow(as_of) AS INTEGER) - 27 AS ws, as_of - CAST(isodow(as_of) AS INTEGER) AS we
+  FROM (SELECT DISTINCT * FROM report_requests)
+), st AS (
+  SELECT q.request_id, q.ws, q.we, s.store_id, s.store_name, s.city
+  FROM req q JOIN stores s ON s.country = q.country AND s.partner = q.partner
+  WHERE s.status = 'active' AND s.lifecycle = 'ready_for_work'
+), sales AS (
+  SELECT st.request_id, strftime(date_trunc('week', o.order_date), '%Y-%m-%d') AS period, o.store_id, o.store_name, o.city,
+         count(*)::BIGINT AS orders, sum(o.menu_price)::DOUBLE AS merchant_price_local,
+         sum(o.menu_price)::DOUBLE / count(*) AS aov_local
+  FROM delivery_orders o JOIN st ON o.store_id = st.store_id
+  WHERE o.state = 'delivered' AND o.order_date BETWEEN st.ws AND st.we
+  GROUP BY 1, 2, 3, 4, 5
+), qsum AS (
+  SELECT st.request_id, strftime(f.metric_ts, '%Y-%m-%d') AS period, f.store_id, st.store_name, st.city,
+         (sum(f.acceptance_value * f.acceptance_weight) * 10000)::HUGEINT AS a_n, sum(f.acceptance_weight)::HUGEINT AS a_w,
+         (sum(f.availability_value * f.availability_weight) * 10000)::HUGEINT AS v_n, sum(f.availability_weight)::HUGEINT AS v_w,
+         (sum(f.rating_value * f.rating_weight) * 10000)::HUGEINT AS r_n, sum(f.rating_weight)::HUGEINT AS r_w
+  FROM store_metrics f JOIN st ON f.store_id = st.store_id
+  WHERE f.metric_ts >= CAST(st.ws AS TIMESTAMP) AND f.metric_ts <= CAST(st.we AS TIMESTAMP)
+  GROUP BY 1, 2, 3, 4, 5
+), quality AS (
+  SELECT request_id, period, store_id, store_name, city,
+         ((2 * v_n + 10 * v_w) // (20 * nullif(v_w, 0))) / 10.0 AS availability_rate,
+         ((2 * a_n + 10 * a_w) // (20 * nullif(a_w, 0))) / 10.0 AS acceptance_rate,
+         ((2 * r_n + 10 * r_w) // (20 * nullif(r_w, 0))) / 1000.0 AS avg_rating
+  FROM qsum
+), ratings AS (
+  SELECT st.request_id, strftime(date_trunc('week', r.created_date), '%Y-%m-%d') AS period, r.store_id,
+         avg(r.rating) AS avg_review_rating, count(*)::BIGINT AS reviews_count,
+         count(*) FILTER (WHERE r.comment IS NOT NULL AND length(trim(r.comment, ' ')) > 0)::BIGINT AS comments_count
+  FROM reviews r JOIN st ON r.store_id = st.store_id
+  WHERE r.created_date BETWEEN st.ws AND st.we AND coalesce(r.is_ignored, false) = false
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM (
+  SELECT sa.request_id, sa.period, sa.store_id, sa.store_name, sa.city, sa.orders, sa.merchant_price_local, sa.aov_local,
+         q.availability_rate, q.acceptance_rate, q.avg_rating, ra.avg_review_rating,
+         coalesce(ra.reviews_count, 0) AS reviews_count, coalesce(ra.comments_count, 0) AS comments_count
+  FROM sales sa
+  LEFT JOIN quality q ON q.request_id = sa.request_id AND q.period = sa.period AND q.store_id = sa.store_id
+  LEFT JOIN ratings ra ON ra.request_id = sa.request_id AND ra.period = sa.period AND ra.store_id = sa.store_id
+  UNION ALL
+  SELECT q.request_id, q.period, q.store_id, q.store_name, q.city, 0::BIGINT, 0.0::DOUBLE, NULL::DOUBLE,
+         q.availability_rate, q.acceptance_rate, q.avg_rating, ra.avg_review_rating,
+         coalesce(ra.reviews_count, 0), coalesce(ra.comments_count, 0)
+  FROM quality q
+  LEFT JOIN ratings ra ON ra.request_id = q.request_id AND ra.period = q.period AND ra.store_id = q.store_id
+  WHERE NOT EXISTS (SELECT 1 FROM sales sa
+                    WHERE sa.request_id = q.request_id AND sa.period = q.period AND sa.store_id = q.store_id)
+)
+ORDER BY request_id, period, store_id, store_name NULLS FIRST, city NULLS FIRST

@@ -1,0 +1,15 @@
+-- The 15 best (store_name, city) pairs by January 2026 menu value, ranked within every (country, partner) pair.
+WITH g AS (
+  SELECT s.country, s.partner, o.store_name, o.city, count(*)::BIGINT AS orders, sum(o.menu_price) AS menu
+  FROM delivery_orders o JOIN stores s ON o.store_id = s.store_id
+  WHERE s.country IS NOT NULL AND s.partner IS NOT NULL AND o.state = 'delivered'
+    AND o.order_date >= DATE '2026-01-01' AND o.order_date < DATE '2026-02-01'
+  GROUP BY 1, 2, 3, 4
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY country, partner
+            ORDER BY menu DESC NULLS LAST, store_name ASC NULLS FIRST, city ASC NULLS FIRST) AS rank
+  FROM g
+)
+SELECT country, partner, rank::INTEGER AS rank, store_name, city, orders, menu::DOUBLE AS merchant_price_local
+FROM r WHERE rank <= 15
+ORDER BY 1, 2, 3
