@@ -30,8 +30,11 @@ def test_financial_plan(spark, sf001):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(kpis.failed_orders(load_tables(spark, sf001), RUN, Grain.WEEK))
-    scan = [line for line in plan.splitlines() if "delivery_orders" in line and "ReadSchema" in line]
-    assert scan and all("menu_price" not in s and "gmv_local" not in s for s in scan)
+    scans = [block for block in plan.split("\n\n") if "delivery_orders.parquet" in block]
+    assert scans
+    for block in scans:
+        schema = [line for line in block.splitlines() if line.startswith("ReadSchema")][0]
+        assert "state" in schema and "menu_price" not in schema and "gmv_local" not in schema
 
 
 def test_metric_and_review_plans(spark, sf001):
