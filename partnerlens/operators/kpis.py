@@ -15,7 +15,7 @@ with built-in expressions only. Periods without qualifying rows are absent.
   discounted orders of delivered orders.
 * ``quality`` / ``quality_current``: weighted acceptance, availability and
   rating from weekly store metrics.
-* ``active_users_approx``: HyperLogLog estimates of active and activated
+* ``active_users_approx``: HLL sketch estimates of active and activated
   customers, one pass with no distinct shuffle.
 """
 
@@ -336,20 +336,38 @@ def quality_current(tables: Tables, scope: Scope) -> DataFrame:
 # --- approximate customers ----------------------------------------------------
 
 
+def customer_sketches(rows: DataFrame, keys, lg_k: int = 14) -> DataFrame:
+    """Mergeable HLL sketches of active and activated customers per group.
+
+    Each task keeps one compact sketch per group (exact lists while a group
+    is small, at most 2^lg_k buckets after), and sketches of different
+    periods or partners can later be unioned without re-reading orders.
+    """
+    first = F.when(F.col("is_first_order"), F.col("user_id"))
+    return rows.groupBy(*keys).agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("active_sketch"),
+        F.hll_sketch_agg(first, lg_k).alias("activated_sketch"),
+    )
+
+
 def active_users_approx(
     tables: Tables, scope: Scope, grain: Grain = Grain.MONTH, span: Span | None = None,
-    *, rsd: float = 0.01,
+    *, lg_k: int = 14,
 ) -> DataFrame:
-    """Approximate active and activated customers per period (HyperLogLog++).
+    """Approximate active and activated customers per period (HLL sketches).
 
-    ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps
-    counts well within 5% of exact while each task only keeps a fixed-size
-    sketch per group.
+    With ``lg_k`` = 14 the relative standard error is under 1%, so counts
+    stay well within 5% of exact; a group with no customer estimates 0.
+    There is no distinct shuffle: tasks send one sketch per group.
     """
     rows = delivered_orders(tables, scope, grain, _span(grain, span))
-    f = rows.groupBy(*scope.keys, PERIOD).agg(
-        F.approx_count_distinct("user_id", rsd).alias("active_users"),
-        F.approx_count_distinct(F.when(F.col("is_first_order"), F.col("user_id")), rsd)
-        .alias("users_activated"),
+    f = customer_sketches(rows, [*scope.keys, PERIOD], lg_k)
+    return scope.output(
+        f,
+        [
+            _period(grain),
+            F.hll_sketch_estimate("active_sketch").alias("active_users"),
+            F.hll_sketch_estimate("activated_sketch").alias("users_activated"),
+        ],
+        order=["period"],
     )
-    return scope.output(f, [_period(grain), "active_users", "users_activated"], order=["period"])
