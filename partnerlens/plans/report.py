@@ -27,7 +27,7 @@ from partnerlens.functions.calendar import Grain
 from partnerlens.operators import kpis, stores
 from partnerlens.operators.scorecard import SCORECARD_COLUMNS, scorecard_frame, scorecard_order
 from partnerlens.plans.scope import Scope
-from partnerlens.sources.sinks import export_ready, write_json
+from partnerlens.sources.sinks import export_ready, export_type, write_json
 from partnerlens.sources.tables import Tables
 
 SERIES = ("financial", "operational", "failed_orders", "failed_reasons", "campaigns",
@@ -46,6 +46,14 @@ def _series(tables: Tables, scope: Scope, grain: Grain) -> dict[str, DataFrame]:
     }
 
 
+def gathered_type(df: DataFrame, keys: list[str]) -> T.ArrayType:
+    """Type of the list ``gather`` builds from ``df``, without planning it."""
+    return T.ArrayType(T.StructType([
+        T.StructField(f.name, export_type(f.dataType), True)
+        for f in df.schema.fields if f.name not in keys
+    ]), False)
+
+
 def gather(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     """One row per run: ``name`` = the run's rows as a list of structs.
 
@@ -97,11 +105,9 @@ def partner_report(
     spine = s.spine(tables)
     count = stores.network_store_count(tables, s)
     doc = spine.join(count, keys, "left")
-    types = {}
+    types = {name: gathered_type(df, keys) for name, df in lists.items()}
     for name, df in lists.items():
-        gathered = gather(df, keys, name)
-        types[name] = gathered.schema[name].dataType
-        doc = doc.join(gathered, keys, "left")
+        doc = doc.join(gather(df, keys, name), keys, "left")
 
     if generated_at is None:
         stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm 'UTC'")

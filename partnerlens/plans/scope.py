@@ -71,8 +71,14 @@ class Scope:
         """Stores in the scope: scope keys, ``store_id`` and ``columns``.
 
         ``active`` keeps only catalogue stores (status active, ready for work).
+        The frame is built once per tables and scope, so every section of a
+        report shares one store plan (and one broadcast).
         """
-        return self._store_rows(tables, active, tuple(columns))
+        cache = self.memo(tables)
+        key = ("stores", active, tuple(columns))
+        if key not in cache:
+            cache[key] = self._store_rows(tables, active, tuple(columns))
+        return cache[key]
 
     def memo_key(self) -> tuple:
         """Identity of the scope for results memoized on a ``Tables``."""

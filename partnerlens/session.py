@@ -37,7 +37,9 @@ def build_session(master: str | None = None, app_name: str = "partnerlens") -> S
 
     Adaptive execution re-plans joins and partition counts from runtime
     sizes and splits skewed join partitions; the session time zone is UTC so
-    local wall-clock timestamps are never shifted.
+    local wall-clock timestamps are never shifted. Python call-site capture
+    for DataFrame errors is off: a report builds thousands of column
+    expressions, and capturing a stack for each doubles planning time.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -48,5 +50,6 @@ def build_session(master: str | None = None, app_name: str = "partnerlens") -> S
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

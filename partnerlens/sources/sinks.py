@@ -22,6 +22,15 @@ def iso_timestamp(ts: Column) -> Column:
     return F.regexp_replace(full, r"\.000000$", "")
 
 
+def export_type(dtype: T.DataType) -> T.DataType:
+    """The type ``export_ready`` gives a top-level column of type ``dtype``."""
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return T.StringType()
+    if isinstance(dtype, T.DecimalType):
+        return T.DoubleType()
+    return dtype
+
+
 def export_ready(df: DataFrame) -> DataFrame:
     """Same rows and column names, with values JSON can carry exactly."""
     cols = []
