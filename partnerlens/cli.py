@@ -20,7 +20,7 @@ from partnerlens.plans.report import partner_report, write_report
 from partnerlens.plans.scope import AllPartners, Partner, Requests
 from partnerlens.session import build_session
 from partnerlens.sources.sinks import write_json
-from partnerlens.sources.tables import load_tables
+from partnerlens.sources.tables import REPORT_KEY_CHECKS, load_tables
 
 
 def _scope(args):
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    tables = load_tables(spark, args.tables, validate_keys=True)
+    tables = load_tables(spark, args.tables, validate_keys=REPORT_KEY_CHECKS)
     stamp = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M UTC")
     if args.command == "report":
         write_report(partner_report(tables, _scope(args), generated_at=stamp), args.out)

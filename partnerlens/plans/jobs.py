@@ -25,7 +25,13 @@ from partnerlens.plans import report as _report
 from partnerlens.plans.scope import AllPartners, Partner, Requests
 from partnerlens.session import fresh_folder
 from partnerlens.sources import sinks
-from partnerlens.sources.tables import Tables, load_tables, table_path, load_table
+from partnerlens.sources.tables import (
+    REPORT_KEY_CHECKS,
+    Tables,
+    load_table,
+    load_tables,
+    table_path,
+)
 
 DEFAULT_RUN = Partner("ua", "NORDA", date(2025, 9, 1), date(2026, 2, 11), "Norda Pizza")
 
@@ -194,6 +200,10 @@ def active_users_monthly_approx_all_partners(spark, folder, run: Partner = DEFAU
     return kpis.active_users_approx(_t(spark, folder), _all(run), Grain.MONTH)
 
 
+def quality_current_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    return kpis.quality_current(_t(spark, folder), _all(run))
+
+
 def top_stores_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
     return stores.top_stores(_t(spark, folder), _all(run), 15, with_rank=True)
 
@@ -232,6 +242,14 @@ def financial_weekly_history(spark, folder, run: Partner = DEFAULT_RUN):
     return kpis.financial(_t(spark, folder), run, Grain.WEEK, Span.WEEK_HISTORY)
 
 
+def operational_weekly_history(spark, folder, run: Partner = DEFAULT_RUN):
+    return kpis.operational(_t(spark, folder), run, Grain.WEEK, Span.WEEK_HISTORY)
+
+
+def campaigns_weekly_history(spark, folder, run: Partner = DEFAULT_RUN):
+    return kpis.campaigns(_t(spark, folder), run, Grain.WEEK, Span.WEEK_HISTORY)
+
+
 def failed_orders_weekly_history(spark, folder, run: Partner = DEFAULT_RUN):
     return kpis.failed_orders(_t(spark, folder), run, Grain.WEEK, Span.WEEK_HISTORY)
 
@@ -286,7 +304,7 @@ def store_scorecard_refresh(spark, folder, run: Partner = DEFAULT_RUN, target: s
 def partner_report(spark, folder, run: Partner = DEFAULT_RUN, target: str | None = None,
                    generated_at: str | None = None):
     """Build the run's nested report, write it as JSON to ``target``, return it."""
-    tables = load_tables(spark, folder, validate_keys=True)
+    tables = load_tables(spark, folder, validate_keys=REPORT_KEY_CHECKS)
     doc = _report.partner_report(tables, run, generated_at=generated_at)
     target = target or fresh_folder(spark, "partner_report")
     _report.write_report(doc, target)
@@ -302,7 +320,7 @@ def report_payload(spark, folder, run: Partner = DEFAULT_RUN, generated_at: str
 def partner_reports_batch(spark, folder, target: str | None = None,
                           generated_at: str | None = None):
     """One full report per distinct report request, written as JSON lines."""
-    tables = load_tables(spark, folder, validate_keys=True)
+    tables = load_tables(spark, folder, validate_keys=REPORT_KEY_CHECKS)
     doc = _report.partner_report(tables, Requests(), generated_at=generated_at)
     target = target or fresh_folder(spark, "partner_reports")
     _report.write_report(doc, target)

@@ -1,0 +1,20 @@
+-- Trailing-week weighted acceptance, availability and rating of every (country, partner) pair,
+-- stamps from 2026-02-04 00:00 up to the end of 2026-02-11; one row per pair, NULLs without metrics.
+WITH pairs AS (
+  SELECT DISTINCT country, partner FROM stores WHERE country IS NOT NULL AND partner IS NOT NULL
+), m AS (
+  SELECT s.country, s.partner,
+         (sum(f.acceptance_value * f.acceptance_weight) * 10000)::HUGEINT AS a_n, sum(f.acceptance_weight)::HUGEINT AS a_w,
+         (sum(f.availability_value * f.availability_weight) * 10000)::HUGEINT AS v_n, sum(f.availability_weight)::HUGEINT AS v_w,
+         (sum(f.rating_value * f.rating_weight) * 10000)::HUGEINT AS r_n, sum(f.rating_weight)::HUGEINT AS r_w
+  FROM store_metrics f JOIN stores s ON f.store_id = s.store_id
+  WHERE s.country IS NOT NULL AND s.partner IS NOT NULL
+    AND f.metric_ts >= TIMESTAMP '2026-02-04 00:00:00' AND f.metric_ts < TIMESTAMP '2026-02-12 00:00:00'
+  GROUP BY 1, 2
+)
+SELECT p.country, p.partner,
+       ((2 * a_n + 10 * a_w) // (20 * nullif(a_w, 0))) / 10.0 AS acceptance_rate,
+       ((2 * v_n + 10 * v_w) // (20 * nullif(v_w, 0))) / 10.0 AS availability_rate,
+       ((2 * r_n + 10 * r_w) // (20 * nullif(r_w, 0))) / 1000.0 AS avg_rating
+FROM pairs p LEFT JOIN m ON m.country = p.country AND m.partner = p.partner
+ORDER BY 1, 2

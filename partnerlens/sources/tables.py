@@ -13,7 +13,7 @@ use, so a query that needs two tables never touches the other four.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,12 +99,22 @@ def load_table(
     return df
 
 
+# Tables whose keys a report run proves before reading: the store dimension.
+REPORT_KEY_CHECKS = ("stores",)
+
+
 class Tables:
     """The input tables of a report run, each loaded on first access.
 
     ``paths`` maps table names to Parquet locations; tables not listed are
     looked up as ``<folder>/<name>.parquet``. Frames may also be passed in
     directly (``frames``), which is how tests hand in rows they build.
+
+    ``validate_keys`` is True (check every declared key), False, or the names
+    of the tables whose keys to check. Checking ``delivery_orders`` shuffles
+    every order id, so report runs check only the small store dimension,
+    whose duplicates would multiply every total, and leave the order key to
+    the load check of each new table version.
     """
 
     def __init__(
@@ -114,7 +124,7 @@ class Tables:
         *,
         paths: Mapping[str, str] | None = None,
         frames: Mapping[str, DataFrame] | None = None,
-        validate_keys: bool = False,
+        validate_keys: bool | Collection[str] = False,
     ):
         self.spark = spark
         self.folder = folder
@@ -125,10 +135,15 @@ class Tables:
         for name, df in (frames or {}).items():
             declared, key = schemas.TABLES[name]
             df = conform(df, declared, name)
-            if validate_keys and key is not None:
+            if self._checks(name) and key is not None:
                 check_key(df, key, name)
             self._frames[name] = df
 
+    def _checks(self, name: str) -> bool:
+        if isinstance(self.validate_keys, bool):
+            return self.validate_keys
+        return name in self.validate_keys
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             path = self.paths.get(name)
@@ -137,7 +152,7 @@ class Tables:
                     raise KeyError(f"no location given for table {name}")
                 path = table_path(self.folder, name)
             self._frames[name] = load_table(
-                self.spark, path, name, validate_key=self.validate_keys
+                self.spark, path, name, validate_key=self._checks(name)
             )
         return self._frames[name]
 
@@ -167,7 +182,7 @@ class Tables:
 
 
 def load_tables(
-    spark: SparkSession, folder: str, *, validate_keys: bool = False
+    spark: SparkSession, folder: str, *, validate_keys: bool | Collection[str] = False
 ) -> Tables:
     """The report inputs stored as ``<folder>/<name>.parquet``."""
     return Tables(spark, folder, validate_keys=validate_keys)

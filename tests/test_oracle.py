@@ -61,6 +61,9 @@ CASES = {
     "financial_weekly_history": "financial_weekly_history",
     "failed_orders_weekly_history": "failed_orders_weekly_history",
     "store_scorecard_history": "store_scorecard_history",
+    "operational_weekly_history": "operational_weekly_history",
+    "campaigns_weekly_history": "campaigns_weekly_history",
+    "quality_current_all_partners": "quality_current_all_partners",
 }
 
 
