@@ -89,12 +89,16 @@ class Scope:
         return tables.memo.setdefault(self.memo_key(), {})
 
     def _store_side_is_small(self, tables: Tables, active: bool, columns: tuple) -> bool:
+        """Whether the scope's store rows fit a broadcast.
+
+        One bounded count of all in-scope stores answers for every variant:
+        extra columns do not add rows and the active stores are a subset.
+        """
         cache = self.memo(tables)
-        key = ("small", active, columns)
-        if key not in cache:
-            dim = self.stores(tables, active=active, columns=columns)
-            cache[key] = at_most(dim, broadcast_limit(dim))
-        return cache[key]
+        if "small" not in cache:
+            dim = self.stores(tables)
+            cache["small"] = at_most(dim, broadcast_limit(dim))
+        return cache["small"]
 
     def attach(
         self,
@@ -306,13 +310,20 @@ class Requests(Scope):
         return joined.select("request_id", "store_id", *columns, "_data_start", "_as_of")
 
     def envelope(self, tables, span):
+        """Union of every request's ``span``; all spans come from one aggregate."""
         cache = self.memo(tables)
-        key = ("envelope", span)
-        if key not in cache:
-            lo, hi = cal.span_bound_cols(span, F.col("data_start"), F.col("as_of"))
-            row = self._requests(tables).agg(F.min(lo).alias("lo"), F.max(hi).alias("hi")).first()
-            cache[key] = None if row is None or row["lo"] is None else (row["lo"], row["hi"])
-        return cache[key]
+        if "envelopes" not in cache:
+            aggs = []
+            for s in Span:
+                lo, hi = cal.span_bound_cols(s, F.col("data_start"), F.col("as_of"))
+                aggs += [F.min(lo).alias(f"{s.value}_lo"), F.max(hi).alias(f"{s.value}_hi")]
+            row = self._requests(tables).agg(*aggs).first()
+            cache["envelopes"] = {
+                s: None if row is None or row[f"{s.value}_lo"] is None
+                else (row[f"{s.value}_lo"], row[f"{s.value}_hi"])
+                for s in Span
+            }
+        return cache["envelopes"][span]
 
     def row_bounds(self, span):
         return cal.span_bound_cols(span, F.col("_data_start"), F.col("_as_of"))

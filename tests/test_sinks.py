@@ -87,3 +87,20 @@ def test_refresh_replaces_only_the_window(spark):
                                 first="2026-01-12", last="2026-02-08")
     assert sorted(again.collect()) == sorted(new.collect())
     assert sinks.read_table(spark, target, SCORECARD_SCHEMA, "period").count() == 4
+
+
+def test_refresh_drops_window_periods_without_new_rows(spark):
+    target = _target(spark, "refresh-stale")
+    old = spark.createDataFrame(
+        [("2026-01-05", 1, "Keep", "X", 1, 1.0, 1.0, None, None, None, None, 0, 0),
+         ("2026-02-02", 7, "Stale", "X", 3, 3.0, 1.0, None, None, None, None, 0, 0)],
+        SCORECARD_SCHEMA)
+    sinks.refresh_table(old, target, SCORECARD_SCHEMA, partition="period",
+                        first="2026-01-05", last="2026-02-08")
+    new = scorecard.store_scorecard(_scorecard_tables(spark), RUN)
+    got = sinks.refresh_table(new, target, SCORECARD_SCHEMA, partition="period",
+                              first="2026-01-12", last="2026-02-08")
+    assert sorted(got.collect()) == sorted(new.collect())
+    table = sinks.read_table(spark, target, SCORECARD_SCHEMA, "period")
+    assert table.where(F.col("store_name") == "Stale").count() == 0
+    assert [r.store_name for r in table.where(F.col("period") == "2026-01-05").collect()] == ["Keep"]
