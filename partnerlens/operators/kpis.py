@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens.functions.calendar import DEFAULT_SPAN, Grain, Span, TimeBound, period_label
+from partnerlens.functions.joins import join_small
 from partnerlens.functions.measures import (
     as_double,
     count_where,
@@ -214,13 +215,15 @@ def failed_reasons(
 
     Rows are dated by their order. Every resolution row counts (an order with
     two counts twice); orders without one are absent. The scoped orders are
-    reduced to (order_id, period) before the join with the resolutions.
+    reduced to (order_id, period) before the join; the resolutions carry no
+    date, so when those orders are proven few they are broadcast and the
+    resolution scan probes them without shuffling the resolution table.
     """
     orders = scope.attach(
         tables, tables.delivery_orders.where(undelivered()),
         on="order_date", span=_span(grain, span), grain=grain,
     ).select(*scope.keys, PERIOD, "order_id")
-    rows = tables.order_resolutions.join(orders, "order_id")
+    rows = join_small(tables.order_resolutions, orders, "order_id")
     f = rows.groupBy(*scope.keys, PERIOD, "reason", "actor_type").agg(
         F.count(F.lit(1)).alias("cnt")
     )
