@@ -90,10 +90,6 @@ def financial_frame(tables: Tables, scope: Scope, grain: Grain, span: Span) -> D
     )
 
 
-FINANCIAL_COLUMNS = (
-    "orders", "merchant_price_local", "merchant_price_per_order", "gmv_local", "aov_local",
-    "users_activated", "active_users", "refund_rate_pct", "local_per_eur",
-)
 
 
 def financial_columns(grain: Grain):

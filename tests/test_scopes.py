@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from partnerlens import AllPartners, Partner, Requests, load_tables
-from partnerlens.functions.calendar import Grain
 from partnerlens.operators import kpis, scorecard, stores
 from tests.builders import frame
 from tests.oracle import compare, rows_of_spark

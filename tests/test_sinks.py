@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from datetime import date
 
 from pyspark.sql import functions as F
 
