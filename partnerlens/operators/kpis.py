@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlens.functions import calendar as cal
 from partnerlens.functions.calendar import DEFAULT_SPAN, Grain, Span, TimeBound, period_label
-from partnerlens.functions.joins import join_small
+from partnerlens.functions.joins import at_most, broadcast_limit, join_small
 from partnerlens.functions.measures import (
     as_double,
     count_where,
@@ -219,7 +220,8 @@ def failed_reasons(
         tables, tables.delivery_orders.where(undelivered()),
         on="order_date", span=_span(grain, span), grain=grain,
     ).select(*scope.keys, PERIOD, "order_id")
-    rows = join_small(tables.order_resolutions, orders, "order_id")
+    rows = join_small(tables.order_resolutions, orders, "order_id",
+                      small_is_bounded=_few_undelivered(tables, scope))
     f = rows.groupBy(*scope.keys, PERIOD, "reason", "actor_type").agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -231,6 +233,27 @@ def failed_reasons(
     )
 
 
+def _few_undelivered(tables: Tables, scope: Scope) -> bool:
+    """Whether the scope's undelivered orders fit a broadcast in every span.
+
+    One check per tables and scope: it counts the scope's undelivered order
+    rows over the union of all span windows, which bounds any one section.
+    """
+    cache = scope.memo(tables)
+    if "few_undelivered" not in cache:
+        windows = [w for w in (scope.envelope(tables, s) for s in Span) if w is not None]
+        if not windows:
+            cache["few_undelivered"] = True
+        else:
+            lo, hi = min(w[0] for w in windows), max(w[1] for w in windows)
+            orders = tables.delivery_orders.where(
+                undelivered() & cal.in_span(F.col("order_date"), F.lit(lo), F.lit(hi))
+            ).select("store_id")
+            rows = orders.join(scope.stores(tables).select("store_id"), "store_id")
+            cache["few_undelivered"] = at_most(rows, broadcast_limit(rows))
+    return cache["few_undelivered"]
+
+
 # --- campaigns ----------------------------------------------------------------
 
 
