@@ -13,6 +13,12 @@ apply (15 top stores, 1,000 catalogue stores, 2,000 reviews) and the
 scorecard list stops at ``store_weekly_limit`` rows. The full scorecard is
 written as a flat table by ``scorecard_export``.
 
+For a narrow scope (one partner, a list of requests) the scope's orders of
+every window are filtered and checkpointed once, and every order section
+reads that copy: otherwise each of about a dozen sections would scan all
+partners' orders of its window to keep a thin slice. Review order references
+still look up the whole orders table, since a review may cite any order.
+
 ``report_payload`` turns report rows into the single-line JSON text a
 dashboard page embeds; ``write_report`` writes the documents as JSON lines.
 """
@@ -27,6 +33,7 @@ from partnerlens.functions.calendar import Grain
 from partnerlens.operators import kpis, stores
 from partnerlens.operators.scorecard import SCORECARD_COLUMNS, scorecard_frame, scorecard_order
 from partnerlens.plans.scope import Scope
+from partnerlens.session import checkpointed
 from partnerlens.sources.sinks import export_ready, export_type, write_json
 from partnerlens.sources.tables import Tables
 
@@ -76,6 +83,20 @@ def _empty_if_missing(name: str, dtype: T.DataType) -> Column:
     return F.coalesce(F.col(name), F.array().cast(dtype)).alias(name)
 
 
+def _section_tables(tables: Tables, scope: Scope) -> Tables:
+    """The tables the order sections read: for a narrow scope, its orders once.
+
+    The copy holds the in-scope orders dated in any window of the scope,
+    without ``order_ref`` (only the review lookup needs it, and that reads the
+    whole table), written to the shared checkpoint folder.
+    """
+    tables.stores  # load and key-check the stores before the copy shares them
+    if not scope.narrow:
+        return tables
+    orders = scope.own_rows(tables, tables.delivery_orders.drop("order_ref"), on="order_date")
+    return tables.replaced(delivery_orders=checkpointed(orders))
+
+
 def partner_report(
     tables: Tables,
     scope: Scope,
@@ -90,14 +111,15 @@ def partner_report(
     """
     s = scope.keyed()
     keys = list(s.keys)
+    t = _section_tables(tables, s)
     lists: dict[str, DataFrame] = {}
     for grain, prefix in ((Grain.MONTH, "monthly"), (Grain.WEEK, "weekly")):
-        for name, df in _series(tables, s, grain).items():
+        for name, df in _series(t, s, grain).items():
             lists[f"{prefix}_{name}"] = df
-    lists["acceptance_current"] = kpis.quality_current(tables, s)
-    lists["top_stores"] = stores.top_stores(tables, s, 15)
-    lists["network_stores"] = stores.network_stores(tables, s, 1000)
-    card = scorecard_frame(tables, s)
+    lists["acceptance_current"] = kpis.quality_current(t, s)
+    lists["top_stores"] = stores.top_stores(t, s, 15)
+    lists["network_stores"] = stores.network_stores(t, s, 1000)
+    card = scorecard_frame(t, s)
     card = s.top_k(card, scorecard_order(), store_weekly_limit)
     lists["store_weekly"] = card.orderBy(*keys, *scorecard_order()).select(*keys, *SCORECARD_COLUMNS)
     lists["customer_reviews"] = stores.customer_reviews(tables, s, 2000)

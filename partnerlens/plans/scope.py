@@ -165,6 +165,27 @@ class Scope:
         """The same scope with its keys kept in every output."""
         return KeyedScope(self)
 
+    # True when the scope's rows are a thin slice of each window (one partner,
+    # a list of requests), so writing them once beats rescanning the window.
+    narrow = False
+
+    def own_rows(self, tables: Tables, facts: DataFrame, *, on: str) -> DataFrame:
+        """Rows of ``facts`` of in-scope stores dated within any span's window.
+
+        A superset of every ``attach`` of this scope over ``facts`` (by date
+        column ``on``), with the columns of ``facts``: the store ids are a
+        semi-join, so a store shared by several runs keeps one copy of a row.
+        """
+        windows = [w for w in (self.envelope(tables, s) for s in Span) if w is not None]
+        if not windows:
+            return facts.where(F.lit(False))
+        lo, hi = min(w[0] for w in windows), max(w[1] for w in windows)
+        dated = facts.where(cal.in_span(F.col(on), F.lit(lo), F.lit(hi)))
+        return join_small(
+            dated, self.stores(tables).select("store_id"), "store_id", "left_semi",
+            small_is_bounded=self._store_side_is_small(tables, False, ()),
+        )
+
 
 class KeyedScope(Scope):
     """A scope whose outputs keep all scope keys, for nesting sections per run."""
@@ -174,6 +195,7 @@ class KeyedScope(Scope):
         self.keys = inner.keys
         self.out_keys = inner.keys
         self.single = inner.single
+        self.narrow = inner.narrow
 
     def _store_rows(self, tables, active, columns):
         return self.inner._store_rows(tables, active, columns)
@@ -213,6 +235,7 @@ class Partner(Scope):
 
     keys = ("country", "partner")
     out_keys = ()
+    narrow = True
     single = True
 
     def __post_init__(self):
@@ -289,6 +312,7 @@ class Requests(Scope):
     keys = ("request_id",)
     out_keys = ("request_id",)
     single = False
+    narrow = True
 
     def memo_key(self):
         return ("requests", self.requests)

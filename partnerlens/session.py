@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -27,6 +27,18 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, its lineage cut.
+
+    Uses the context's checkpoint folder, or one under
+    ``spark.checkpoint.dir`` when the context has none yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(df.sparkSession, "partnerlens", "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's output."""
     return shared_folder(spark, "partnerlens", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -40,6 +52,7 @@ def build_session(master: str | None = None, app_name: str = "partnerlens") -> S
     local wall-clock timestamps are never shifted. Python call-site capture
     for DataFrame errors is off: a report builds thousands of column
     expressions, and capturing a stack for each doubles planning time.
+    Checkpoint files are removed once their frames are no longer referenced.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -51,5 +64,6 @@ def build_session(master: str | None = None, app_name: str = "partnerlens") -> S
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -156,6 +156,18 @@ class Tables:
             )
         return self._frames[name]
 
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """A copy that reads ``frames`` in place of the tables they name.
+
+        The copy shares this one's loaded frames and planning memo, so store
+        dimensions and size checks are not repeated; ``frames`` are taken as
+        they are, without a schema or key check.
+        """
+        other = Tables(self.spark, self.folder, paths=self.paths, validate_keys=False)
+        other.memo = self.memo
+        other._frames = {**self._frames, **frames}
+        return other
+
     @property
     def stores(self) -> DataFrame:
         return self.table("stores")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 
 from partnerlens import Partner, load_tables
-from partnerlens.operators import kpis, stores
+from partnerlens.operators import kpis, scorecard, stores
 from partnerlens.plans.report import partner_report, report_payload
+from partnerlens.sources.sinks import export_ready
 from tests.builders import order, store, tables
 
 RUN = Partner("ua", "NORDA", "2025-09-01", "2026-02-11", "Norda Pizza")
@@ -28,6 +29,26 @@ def test_report_sections_equal_the_operators(spark, sf001):
     assert len(d.acceptance_current) == 1
 
 
+def test_order_sections_equal_the_operators_on_the_whole_table(spark, sf001):
+    # The report's order sections read one filtered copy of the partner's
+    # orders; each must equal its operator over the whole orders table.
+    t = load_tables(spark, sf001)
+    d = partner_report(t, RUN, generated_at="x").collect()[0]
+    series = {"financial": kpis.financial, "operational": kpis.operational,
+              "failed_orders": kpis.failed_orders, "failed_reasons": kpis.failed_reasons,
+              "campaigns": kpis.campaigns}
+    for grain, doc in ((kpis.Grain.MONTH, d.monthly), (kpis.Grain.WEEK, d.weekly)):
+        for name, op in series.items():
+            want = [r.asDict() for r in export_ready(op(t, RUN, grain)).collect()]
+            assert [r.asDict() for r in doc[name]] == want, (grain, name)
+            assert want, (grain, name)
+    tops = [r.asDict() for r in export_ready(stores.top_stores(t, RUN, 15)).collect()]
+    assert [r.asDict() for r in d.top_stores] == tops and tops
+    card = scorecard.store_scorecard(t, RUN).orderBy(*scorecard.scorecard_order())
+    want = [r.asDict() for r in export_ready(card).collect()]
+    assert [r.asDict() for r in d.store_weekly] == want and want
+
+
 def test_empty_sections_are_empty_lists(spark):
     t = tables(spark, stores=[store(1)], orders=[order(1, 1, "2024-01-01")])
     payload = report_payload(partner_report(t, RUN, generated_at="x")).first().payload
