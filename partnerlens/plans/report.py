@@ -13,10 +13,11 @@ apply (15 top stores, 1,000 catalogue stores, 2,000 reviews) and the
 scorecard list stops at ``store_weekly_limit`` rows. The full scorecard is
 written as a flat table by ``scorecard_export``.
 
-For a narrow scope (one partner, a list of requests) the scope's orders of
-every window are filtered and checkpointed once, and every order section
-reads that copy: otherwise each of about a dozen sections would scan all
-partners' orders of its window to keep a thin slice. Review order references
+For a narrow scope (one partner, a list of requests) the scope's orders,
+reviews and store metrics of every window are filtered and checkpointed
+once, and every section reads those copies: otherwise each of about a dozen
+order sections (and several review and metric sections) would scan all
+partners' rows of its window to keep a thin slice. Review order references
 still look up the whole orders table, since a review may cite any order.
 
 ``report_payload`` turns report rows into the single-line JSON text a
@@ -25,6 +26,8 @@ dashboard page embeds; ``write_report`` writes the documents as JSON lines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,18 +86,32 @@ def _empty_if_missing(name: str, dtype: T.DataType) -> Column:
     return F.coalesce(F.col(name), F.array().cast(dtype)).alias(name)
 
 
-def _section_tables(tables: Tables, scope: Scope) -> Tables:
-    """The tables the order sections read: for a narrow scope, its orders once.
+def _section_tables(tables: Tables, scope: Scope) -> tuple[Tables, Tables]:
+    """The tables the sections read: for a narrow scope, its own rows once.
 
-    The copy holds the in-scope orders dated in any window of the scope,
-    without ``order_ref`` (only the review lookup needs it, and that reads the
-    whole table), written to the shared checkpoint folder.
+    Returns (tables for every section but the review feed, tables for the
+    review feed). For a narrow scope the first holds the in-scope orders,
+    reviews and metrics dated in any window of the scope, each written once to
+    the shared checkpoint folder; the orders lack ``order_ref``, so the review
+    feed keeps the whole orders table for its order lookup.
     """
-    tables.stores  # load and key-check the stores before the copy shares them
+    tables.stores  # load and key-check the stores before the copies share them
     if not scope.narrow:
-        return tables
-    orders = scope.own_rows(tables, tables.delivery_orders.drop("order_ref"), on="order_date")
-    return tables.replaced(delivery_orders=checkpointed(orders))
+        return tables, tables
+    rows = {
+        "delivery_orders": scope.own_rows(
+            tables, tables.delivery_orders.drop("order_ref"), on="order_date"),
+        "reviews": scope.own_rows(tables, tables.reviews, on="created_date"),
+        "store_metrics": scope.own_rows(
+            tables, tables.store_metrics, on="metric_ts", timestamp=True),
+    }
+    # The three writes are independent jobs; submitted together they share
+    # the cluster instead of running back to back.
+    with ThreadPoolExecutor(len(rows)) as pool:
+        copies = dict(zip(rows, pool.map(checkpointed, rows.values())))
+    orders = copies.pop("delivery_orders")
+    own = tables.replaced(**copies)
+    return own.replaced(delivery_orders=orders), own
 
 
 def partner_report(
@@ -111,7 +128,7 @@ def partner_report(
     """
     s = scope.keyed()
     keys = list(s.keys)
-    t = _section_tables(tables, s)
+    t, feed = _section_tables(tables, s)
     lists: dict[str, DataFrame] = {}
     for grain, prefix in ((Grain.MONTH, "monthly"), (Grain.WEEK, "weekly")):
         for name, df in _series(t, s, grain).items():
@@ -122,7 +139,7 @@ def partner_report(
     card = scorecard_frame(t, s)
     card = s.top_k(card, scorecard_order(), store_weekly_limit)
     lists["store_weekly"] = card.orderBy(*keys, *scorecard_order()).select(*keys, *SCORECARD_COLUMNS)
-    lists["customer_reviews"] = stores.customer_reviews(tables, s, 2000)
+    lists["customer_reviews"] = stores.customer_reviews(feed, s, 2000)
 
     spine = s.spine(tables)
     count = stores.network_store_count(tables, s)

@@ -169,18 +169,22 @@ class Scope:
     # a list of requests), so writing them once beats rescanning the window.
     narrow = False
 
-    def own_rows(self, tables: Tables, facts: DataFrame, *, on: str) -> DataFrame:
+    def own_rows(
+        self, tables: Tables, facts: DataFrame, *, on: str, timestamp: bool = False
+    ) -> DataFrame:
         """Rows of ``facts`` of in-scope stores dated within any span's window.
 
-        A superset of every ``attach`` of this scope over ``facts`` (by date
-        column ``on``), with the columns of ``facts``: the store ids are a
+        A superset of every ``attach`` of this scope over ``facts`` (by date,
+        or with ``timestamp=True`` timestamp, column ``on``; a window's last
+        day is kept whole), with the columns of ``facts``: the store ids are a
         semi-join, so a store shared by several runs keeps one copy of a row.
         """
         windows = [w for w in (self.envelope(tables, s) for s in Span) if w is not None]
         if not windows:
             return facts.where(F.lit(False))
         lo, hi = min(w[0] for w in windows), max(w[1] for w in windows)
-        dated = facts.where(cal.in_span(F.col(on), F.lit(lo), F.lit(hi)))
+        dated = facts.where(cal.in_span(F.col(on), F.lit(lo), F.lit(hi),
+                                        timestamp=timestamp, bound=TimeBound.DAY))
         return join_small(
             dated, self.stores(tables).select("store_id"), "store_id", "left_semi",
             small_is_bounded=self._store_side_is_small(tables, False, ()),

@@ -29,9 +29,9 @@ def test_report_sections_equal_the_operators(spark, sf001):
     assert len(d.acceptance_current) == 1
 
 
-def test_order_sections_equal_the_operators_on_the_whole_table(spark, sf001):
-    # The report's order sections read one filtered copy of the partner's
-    # orders; each must equal its operator over the whole orders table.
+def test_sections_equal_the_operators_on_the_whole_tables(spark, sf001):
+    # The report's sections read one filtered copy of the partner's orders,
+    # reviews and metrics; each must equal its operator over the whole tables.
     t = load_tables(spark, sf001)
     d = partner_report(t, RUN, generated_at="x").collect()[0]
     series = {"financial": kpis.financial, "operational": kpis.operational,
@@ -42,6 +42,11 @@ def test_order_sections_equal_the_operators_on_the_whole_table(spark, sf001):
             want = [r.asDict() for r in export_ready(op(t, RUN, grain)).collect()]
             assert [r.asDict() for r in doc[name]] == want, (grain, name)
             assert want, (grain, name)
+    for grain, doc in ((kpis.Grain.MONTH, d.monthly), (kpis.Grain.DAY, d.weekly)):
+        want = [r.asDict() for r in export_ready(kpis.quality(t, RUN, grain)).collect()]
+        assert [r.asDict() for r in doc.acceptance_availability] == want and want
+    now = [r.asDict() for r in export_ready(kpis.quality_current(t, RUN)).collect()]
+    assert [r.asDict() for r in d.acceptance_current] == now
     tops = [r.asDict() for r in export_ready(stores.top_stores(t, RUN, 15)).collect()]
     assert [r.asDict() for r in d.top_stores] == tops and tops
     card = scorecard.store_scorecard(t, RUN).orderBy(*scorecard.scorecard_order())
