@@ -105,10 +105,13 @@ def _section_tables(tables: Tables, scope: Scope) -> tuple[Tables, Tables]:
         "store_metrics": scope.own_rows(
             tables, tables.store_metrics, on="metric_ts", timestamp=True),
     }
-    # The three writes are independent jobs; submitted together they share
-    # the cluster instead of running back to back.
+    # A thin slice of a large window would keep the scan's many near-empty
+    # partitions; rebalancing lets adaptive execution pack it into partitions
+    # of the advisory size (and split a hot partner's slice). The three writes
+    # are independent jobs, submitted together.
     with ThreadPoolExecutor(len(rows)) as pool:
-        copies = dict(zip(rows, pool.map(checkpointed, rows.values())))
+        copies = dict(zip(rows, pool.map(lambda df: checkpointed(df.hint("rebalance")),
+                                         rows.values())))
     orders = copies.pop("delivery_orders")
     own = tables.replaced(**copies)
     return own.replaced(delivery_orders=orders), own

@@ -67,6 +67,13 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def rows_match(got: list[dict], want: list[dict]) -> bool:
+    """Same rows in the same order; doubles equal to 1e-9 (summation order varies)."""
+    return len(got) == len(want) and all(
+        g.keys() == w.keys() and all(_close(g[k], w[k]) for k in g) for g, w in zip(got, want)
+    )
+
+
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
     return list(df.columns), [tuple(_norm(v) for v in r) for r in rows]

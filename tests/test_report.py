@@ -9,6 +9,7 @@ from partnerlens.operators import kpis, scorecard, stores
 from partnerlens.plans.report import partner_report, report_payload
 from partnerlens.sources.sinks import export_ready
 from tests.builders import order, store, tables
+from tests.oracle import rows_match
 
 RUN = Partner("ua", "NORDA", "2025-09-01", "2026-02-11", "Norda Pizza")
 
@@ -40,18 +41,18 @@ def test_sections_equal_the_operators_on_the_whole_tables(spark, sf001):
     for grain, doc in ((kpis.Grain.MONTH, d.monthly), (kpis.Grain.WEEK, d.weekly)):
         for name, op in series.items():
             want = [r.asDict() for r in export_ready(op(t, RUN, grain)).collect()]
-            assert [r.asDict() for r in doc[name]] == want, (grain, name)
+            assert rows_match([r.asDict() for r in doc[name]], want), (grain, name)
             assert want, (grain, name)
     for grain, doc in ((kpis.Grain.MONTH, d.monthly), (kpis.Grain.DAY, d.weekly)):
         want = [r.asDict() for r in export_ready(kpis.quality(t, RUN, grain)).collect()]
-        assert [r.asDict() for r in doc.acceptance_availability] == want and want
+        assert rows_match([r.asDict() for r in doc.acceptance_availability], want) and want
     now = [r.asDict() for r in export_ready(kpis.quality_current(t, RUN)).collect()]
-    assert [r.asDict() for r in d.acceptance_current] == now
+    assert rows_match([r.asDict() for r in d.acceptance_current], now)
     tops = [r.asDict() for r in export_ready(stores.top_stores(t, RUN, 15)).collect()]
-    assert [r.asDict() for r in d.top_stores] == tops and tops
+    assert rows_match([r.asDict() for r in d.top_stores], tops) and tops
     card = scorecard.store_scorecard(t, RUN).orderBy(*scorecard.scorecard_order())
     want = [r.asDict() for r in export_ready(card).collect()]
-    assert [r.asDict() for r in d.store_weekly] == want and want
+    assert rows_match([r.asDict() for r in d.store_weekly], want) and want
 
 
 def test_empty_sections_are_empty_lists(spark):
