@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlens.llm import byte_pairs, neighbours, packing, quality, secrets, simhash, token_files
+from partnerlens.llm import byte_pairs, licences, neighbours, packing, personal, quality, secrets, simhash, token_files
 from partnerlens.session import fresh_folder
 
 
@@ -67,3 +67,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data, as counts, spans and a digest of the spans of known forms."""
+    found = personal.find_personal_data(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices and their families."""
+    return licences.find_licences(_table(spark, folder, "documents"))

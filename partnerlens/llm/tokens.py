@@ -1,8 +1,7 @@
 """Token ids of whole texts by a file of the ``tokenizers`` library.
 
-A text is cut where its tokenizer always starts a new word: before a space
-that follows a non-space, and between a letter and ASCII punctuation. Words
-recur, so each worker keeps the ids of the words it has met, and the library
+A text is cut where its tokenizer always starts a new word, such as before a
+space that follows a letter. Words recur, so each worker keeps the ids of the words it has met, and the library
 encodes new words only. The ids equal those of encoding the whole text.
 """
 
@@ -17,15 +16,17 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
-# The lower case of İ ends with a mark that joins punctuation behind it.
-_CUT = re.compile(r"(?<=\S)(?= )|(?<=[^\W\d_İ])(?=[!-&(-/:-@\[-`{-~])")
+CACHED_WORDS = 1_000_000
+# A word before a space or ASCII punctuation; the end of a line; else all up to a space that follows a non-space.
+# The lower case of İ ends with a mark that joins punctuation behind it, so no cut follows it.
+_PIECE = re.compile(
+    r" ?[^\W\d_İ]+(?=[ !-&(-/:-@\[-`{-~])|[!-&(-/:-@]+\n(?=\S)| *[^ ]*(?:(?<=\s) +[^ ]*)*")
 _COMPOSED = re.compile(r"[\x00-ɏ]+")
 
 
 def cut_words(text: str) -> list[str]:
     """Pieces of a text that encode as they do within it."""
-    return _CUT.split(text)
+    return _PIECE.findall(text)
 
 
 def byte_characters() -> dict[int, int]:
