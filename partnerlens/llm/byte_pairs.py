@@ -34,19 +34,20 @@ ID_LIMIT = 1 << 20
 
 SHORT_MERGES = f"""
 with recursive step(word, ids) using key (word) as (
-    select word, list(id order by place) from bytes group by word
+    select word, ids from bytes
     union
     select word, ids[:best % {ID_LIMIT} - 1] || [(best // {ID_LIMIT})::int] || ids[best % {ID_LIMIT} + 2:]
-    from (
-        select pairs.word, any_value(pairs.ids) as ids, min(merged * {ID_LIMIT} + pairs.place) as best
+    from step
+    join (
+        select pairs.word, min(merged * {ID_LIMIT} + pairs.place) as best
         from (
-            select word, ids, unnest(ids[:-2]) as first, unnest(ids[2:]) as second,
+            select word, unnest(ids[:-2]) as first, unnest(ids[2:]) as second,
                    generate_subscripts(ids[2:], 1) as place
             from step
         ) pairs
         join merges on merges.pair = pairs.first::bigint * {ID_LIMIT} + pairs.second
         group by pairs.word
-    )
+    ) lowest using (word)
 )
 select word, ids from step order by word
 """
@@ -54,7 +55,7 @@ select word, ids from step order by word
 # A pair that overlaps the one before it, as in a run of one letter, waits for the next step.
 LONG_MERGES = f"""
 with recursive step(word, place, id) using key (word, place) as (
-    select word, place, id from bytes
+    select word, generate_subscripts(ids, 1), unnest(ids) from bytes
     union all
     select word, place, case when joined then merged when coalesce(lag(joined) over along, false) then null else id end
     from (
@@ -80,8 +81,7 @@ select word, list(id order by place) as ids from step where id is not null group
 
 DECODING = """
 select part, unhex(string_agg(bytes, '' order by place)) as bytes
-from (select part, unnest(ids) as id, generate_subscripts(ids, 1) as place from parts)
-join tokens using (id)
+from ids join tokens using (id)
 group by part order by part
 """
 
@@ -118,12 +118,10 @@ class BytePairs:
         if not words:
             return
         encoded = [word.encode() for word in words]
-        sizes = np.array([len(word) for word in encoded])
-        places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found = self._query(
-            sql, "bytes", word=pa.array(np.repeat(np.arange(len(words), dtype=np.int32), sizes)),
-            place=pa.array(places.astype(np.int32)),
-            id=pa.array(self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]))
+        starts = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
+        bytes_ids = pa.array(self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)])
+        found = self._query(sql, "bytes", word=pa.array(np.arange(len(words), dtype=np.int32)),
+                            ids=pa.ListArray.from_arrays(pa.array(starts), bytes_ids))
         ids = found["ids"].combine_chunks()
         flat, ends = ids.flatten().to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()
         for k, word in enumerate(words):
@@ -157,9 +155,9 @@ class BytePairs:
                 held.append(parts.pop())
                 size += len(held[-1][1])
             flat = np.frombuffer(b"".join(ids for _, ids in held), ID_TYPE).astype(np.int32)
-            ends = np.cumsum([0, *(len(ids) // ID_TYPE.itemsize for _, ids in held)]).astype(np.int32)
-            found = self._query(DECODING, "parts", part=pa.array(np.arange(len(held), dtype=np.int32)),
-                                ids=pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+            sizes = [len(ids) // ID_TYPE.itemsize for _, ids in held]
+            found = self._query(DECODING, "ids", part=pa.array(np.repeat(np.arange(len(held), dtype=np.int32), sizes)),
+                                place=pa.array(np.arange(len(flat), dtype=np.int32)), id=pa.array(flat))
             for (k, _), value in zip(held, found["bytes"]):
                 texts[k].append(value.as_py())
         return [b"".join(reversed(found)) for found in texts]
