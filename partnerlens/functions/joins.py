@@ -1,8 +1,7 @@
 """Joins against small sides whose size is checked before broadcasting.
 
-A side is broadcast only after a bounded count proves it holds at most
-``max_rows`` rows (``limit(max_rows + 1).count()`` stops reading as soon as
-the bound is passed). A larger side falls back to a shuffle join, where
+A side is broadcast only after a count proves it holds at most ``max_rows``
+rows. Every task counts its own rows, so only counts meet. A larger side falls back to a shuffle join, where
 adaptive execution may still pick a broadcast from runtime sizes and splits
 skewed partitions.
 
@@ -27,7 +26,7 @@ def broadcast_limit(df: DataFrame) -> int:
 
 def at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_small(

@@ -26,11 +26,13 @@ def top_k(
     *,
     rank_col: str | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    ties: bool = False,
 ) -> DataFrame:
     """First ``k`` rows of each ``keys`` group in ``order`` (all rows if k is None).
 
     ``rank_col`` adds the 1-based position in that order. ``order`` should be
-    total over the output columns, so ties cannot make the cut arbitrary.
+    total over the output columns, so ties cannot make the cut arbitrary. With
+    ``ties``, rows equal to the last one kept in ``order`` stay too.
     """
     if k is None:
         if rank_col is None:
@@ -38,7 +40,8 @@ def top_k(
         return df.withColumn(
             rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         )
-    if not keys:
+    place = F.rank() if ties else F.row_number()
+    if not keys and not ties:
         out = df.orderBy(*order).limit(k)
         if rank_col is not None:
             out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
@@ -47,13 +50,13 @@ def top_k(
     first = (
         df.withColumn("_salt", salt)
         .withColumn(
-            "_cut", F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(*order))
+            "_cut", place.over(Window.partitionBy(*keys, "_salt").orderBy(*order))
         )
         .where(F.col("_cut") <= k)
         .drop("_cut", "_salt")
     )
     ranked = first.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        "_rank", place.over(Window.partitionBy(*keys).orderBy(*order))
     ).where(F.col("_rank") <= k)
     if rank_col is None:
         return ranked.drop("_rank")

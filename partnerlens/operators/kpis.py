@@ -236,22 +236,23 @@ def failed_reasons(
 def _few_undelivered(tables: Tables, scope: Scope) -> bool:
     """Whether the scope's undelivered orders fit a broadcast in every span.
 
-    One check per tables and scope: it counts the scope's undelivered order
-    rows over the union of all span windows, which bounds any one section.
+    One check per tables, scope and date range: it counts the scope's
+    undelivered order rows over the union of all span windows, which bounds
+    any one section.
     """
-    cache = scope.memo(tables)
-    if "few_undelivered" not in cache:
-        windows = [w for w in (scope.envelope(tables, s) for s in Span) if w is not None]
+    windows = [w for w in (scope.envelope(tables, s) for s in Span) if w is not None]
+    lo, hi = min((w[0] for w in windows), default=None), max((w[1] for w in windows), default=None)
+    cache, key = scope.memo(tables), ("few_undelivered", lo, hi)
+    if key not in cache:
         if not windows:
-            cache["few_undelivered"] = True
+            cache[key] = True
         else:
-            lo, hi = min(w[0] for w in windows), max(w[1] for w in windows)
             orders = tables.delivery_orders.where(
                 undelivered() & cal.in_span(F.col("order_date"), F.lit(lo), F.lit(hi))
             ).select("store_id")
             rows = orders.join(scope.stores(tables).select("store_id"), "store_id")
-            cache["few_undelivered"] = at_most(rows, broadcast_limit(rows))
-    return cache["few_undelivered"]
+            cache[key] = at_most(rows, broadcast_limit(rows))
+    return cache[key]
 
 
 # --- campaigns ----------------------------------------------------------------

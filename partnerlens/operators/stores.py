@@ -186,13 +186,6 @@ REVIEW_COLUMNS = ("period", "store_id", "store_name", "city", "rating", "comment
                   "created_at", "order_ref")
 
 
-def customer_review_rows(tables: Tables, scope: Scope, span: Span = Span.WEEKS,
-                         reviews: DataFrame | None = None) -> DataFrame:
-    """Commented, counted reviews of active stores in ``span``, uncapped,
-    with the order reference looked up in all orders."""
-    return with_order_refs(tables, qualifying_reviews(tables, scope, span, reviews))
-
-
 def with_order_refs(tables: Tables, rows: DataFrame) -> DataFrame:
     """Add the ``order_ref`` of each row's order, NULL when unknown."""
     return lookup(rows, tables.delivery_orders, "order_id", ["order_ref"])
@@ -221,7 +214,12 @@ def review_order():
 
 def customer_reviews(tables: Tables, scope: Scope, limit: int | None = 2000,
                      span: Span = Span.WEEKS) -> DataFrame:
-    """Newest ``limit`` reviews per scope; repeated reviews stay."""
-    rows = customer_review_rows(tables, scope, span)
+    """Newest ``limit`` reviews per scope; repeated reviews stay.
+
+    The order reference is the last tie-breaker, so reviews are cut by the
+    other columns first, ties kept, and only those left are looked up.
+    """
+    rows = scope.top_k(qualifying_reviews(tables, scope, span), review_order()[:-1], limit, ties=True)
+    rows = with_order_refs(tables, rows)
     return scope.output(scope.top_k(rows, review_order(), limit), list(REVIEW_COLUMNS),
                         order=review_order())

@@ -200,6 +200,10 @@ def active_users_monthly_approx_all_partners(spark, folder, run: Partner = DEFAU
     return kpis.active_users_approx(_t(spark, folder), _all(run), Grain.MONTH)
 
 
+def active_users_weekly_approx_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    return kpis.active_users_approx(_t(spark, folder), _all(run), Grain.WEEK)
+
+
 def quality_current_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
     return kpis.quality_current(_t(spark, folder), _all(run))
 

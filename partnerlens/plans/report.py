@@ -8,10 +8,8 @@ review feed. Each section is built by its operator keyed by the run, then
 gathered with ``collect_list`` per run in its output order; a section with
 no rows becomes an empty list, never a missing field.
 
-A report row is one document, so its lists stay bounded: the section caps
-apply (15 top stores, 1,000 catalogue stores, 2,000 reviews) and the
-scorecard list stops at ``store_weekly_limit`` rows. The full scorecard is
-written as a flat table by ``scorecard_export``.
+The section caps apply (15 top stores, 1,000 catalogue stores, 2,000
+reviews); the scorecard list has every row, zero-order stores included.
 
 For a narrow scope (one partner, a list of requests) the scope's orders,
 reviews and store metrics of every window are filtered and checkpointed
@@ -122,7 +120,6 @@ def partner_report(
     scope: Scope,
     *,
     generated_at: str | Column | None = None,
-    store_weekly_limit: int = 10_000,
 ) -> DataFrame:
     """One nested report row per run of ``scope``.
 
@@ -140,7 +137,6 @@ def partner_report(
     lists["top_stores"] = stores.top_stores(t, s, 15)
     lists["network_stores"] = stores.network_stores(t, s, 1000)
     card = scorecard_frame(t, s)
-    card = s.top_k(card, scorecard_order(), store_weekly_limit)
     lists["store_weekly"] = card.orderBy(*keys, *scorecard_order()).select(*keys, *SCORECARD_COLUMNS)
     lists["customer_reviews"] = stores.customer_reviews(feed, s, 2000)
 

@@ -82,7 +82,7 @@ class Scope:
 
     def memo_key(self) -> tuple:
         """Identity of the scope for results memoized on a ``Tables``."""
-        return (type(self).__name__, id(self))
+        return (type(self).__name__, self)
 
     def memo(self, tables: Tables) -> dict:
         """Per-(tables, scope) memo of small planning facts (sizes, windows)."""
@@ -146,11 +146,11 @@ class Scope:
 
     def top_k(
         self, df: DataFrame, order: Sequence[Column], k: int | None,
-        *, rank_col: str | None = None,
+        *, rank_col: str | None = None, ties: bool = False,
     ) -> DataFrame:
-        """First ``k`` rows of each scope in ``order``."""
+        """First ``k`` rows of each scope in ``order``, with ``ties`` also those equal to the last."""
         keys = () if self.single else self.keys
-        return top_k(df, keys, order, k, rank_col=rank_col)
+        return top_k(df, keys, order, k, rank_col=rank_col, ties=ties)
 
     def output(
         self, df: DataFrame, columns: Sequence[str | Column], order: Sequence[str | Column] = (),
@@ -201,6 +201,9 @@ class KeyedScope(Scope):
         self.single = inner.single
         self.narrow = inner.narrow
 
+    def memo(self, tables):
+        return self.inner.memo(tables)
+
     def _store_rows(self, tables, active, columns):
         return self.inner._store_rows(tables, active, columns)
 

@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 
 
 def iso_timestamp(ts: Column) -> Column:
-    """'yyyy-MM-ddTHH:mm:ss', plus '.ffffff' only when microseconds are non-zero."""
-    full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    """'yyyy-MM-ddTHH:mm:ss', plus '.ffffff' only when microseconds are non-zero.
+
+    A timestamp without zone keeps its wall-clock time in any session.
+    """
+    text = F.translate(ts.cast("string"), " ", "T")
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def export_type(dtype: T.DataType) -> T.DataType:

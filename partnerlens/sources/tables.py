@@ -13,6 +13,7 @@ use, so a query that needs two tables never touches the other four.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,20 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def check_files(df: DataFrame, path: str, declared: T.StructType, name: str) -> None:
+    """Fail unless every file of a table has the declared columns and types.
+
+    Spark infers a table's schema from one file and fills a column that
+    another file lacks with NULL. Only file footers are read.
+    """
+    files = df.inputFiles()
+    if len(files) > 1:
+        reader = df.sparkSession.read.option("basePath", path)
+        with ThreadPoolExecutor(16) as pool:
+            for schema_only in pool.map(reader.parquet, files):
+                conform(schema_only, declared, name)
+
+
 def load_table(
     spark: SparkSession,
     path: str,
@@ -88,12 +103,15 @@ def load_table(
 ) -> DataFrame:
     """Read table ``name`` from Parquet ``path`` with its declared schema.
 
-    With ``validate_key`` the declared key (store_id for stores, order_id for
-    delivery_orders) is proven non-NULL and unique before the frame is
-    returned.
+    With ``validate_key`` every file's schema is checked and the declared key
+    (store_id for stores, order_id for delivery_orders) is proven non-NULL and
+    unique before the frame is returned.
     """
     declared, key = schemas.TABLES[name]
-    df = conform(spark.read.parquet(path), declared, name)
+    stored = spark.read.parquet(path)
+    df = conform(stored, declared, name)
+    if validate_key:
+        check_files(stored, path, declared, name)
     if validate_key and key is not None:
         check_key(df, key, name)
     return df

@@ -224,3 +224,10 @@ def test_out_of_window_rows_are_absent(spark, grain):
                orders=[order(1, 1, "2025-08-31"), order(2, 1, "2026-02-01" if grain is Grain.MONTH
                                                               else "2026-02-09")])
     assert kpis.financial(t, RUN, grain).count() == 0
+
+
+def test_order_reference_decides_a_tie_at_the_review_cap(spark):
+    t = tables(spark, stores=[store(1)], orders=[order(k, 1, "2026-01-13") for k in (3, 1, 2)],
+               reviews=[review(1, "2026-01-14", order_id=k) for k in (3, 1, 2)])
+    run = Partner("ua", "NORDA", "2025-09-01", "2026-02-11")
+    assert [r.order_ref for r in stores.customer_reviews(t, run, limit=2).collect()] == ["R1", "R2"]

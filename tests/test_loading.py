@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,3 +39,14 @@ def test_repeated_or_null_key_fails(spark):
     with pytest.raises(KeyViolation, match="NULL"):
         check_key(frame(spark, "stores", [store(None), store(2)]), "store_id", "stores")
     check_key(frame(spark, "stores", [store(1), store(2)]), "store_id", "stores")
+
+
+def test_every_file_must_have_the_declared_columns(spark, tmp_path):
+    rows = frame(spark, "reviews", [dict(store_id=1, rating=5)]).coalesce(1)
+    for lacking in (rows.drop("rating"), rows.withColumn("store_id", F.col("store_id").cast("int"))):
+        for first, second in ((rows, lacking), (lacking, rows)):
+            folder = str(tmp_path / uuid.uuid4().hex)
+            first.write.parquet(folder)
+            second.write.mode("append").parquet(folder)
+            with pytest.raises(SchemaMismatch):
+                load_table(spark, folder, "reviews", validate_key=True)

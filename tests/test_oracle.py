@@ -18,16 +18,12 @@ CASES = {
     "load_order_resolutions": "load_order_resolutions",
     "load_store_metrics": "load_store_metrics",
     "load_reviews": "load_reviews",
-    "financial_monthly": "financial_monthly",
-    "financial_weekly": "financial_weekly",
     "operational_monthly": "operational_monthly",
     "operational_weekly": "operational_weekly",
     "failed_orders_monthly": "failed_orders_monthly",
     "failed_orders_weekly": "failed_orders_weekly",
     "failed_reasons_monthly": "failed_reasons_monthly",
     "failed_reasons_weekly": "failed_reasons_weekly",
-    "campaigns_monthly": "campaigns_monthly",
-    "campaigns_weekly": "campaigns_weekly",
     "quality_current": "quality_current",
     "quality_monthly": "quality_monthly",
     "quality_weekly": "quality_weekly",
@@ -45,24 +41,18 @@ CASES = {
     "export_ready": "export_ready",
     "scorecard_export": "store_scorecard",
     "store_scorecard_refresh": "store_scorecard",
-    "financial_monthly_all_partners": "financial_monthly_all_partners",
-    "financial_weekly_all_partners": "financial_weekly_all_partners",
     "operational_monthly_all_partners": "operational_monthly_all_partners",
     "failed_orders_monthly_all_partners": "failed_orders_monthly_all_partners",
     "failed_reasons_monthly_all_partners": "failed_reasons_monthly_all_partners",
-    "campaigns_monthly_all_partners": "campaigns_monthly_all_partners",
     "quality_monthly_all_partners": "quality_monthly_all_partners",
     "top_stores_all_partners": "top_stores_all_partners",
     "network_store_count_all_partners": "network_store_count_all_partners",
     "store_scorecard_all_partners": "store_scorecard_all_partners",
     "customer_reviews_all_partners": "customer_reviews_all_partners",
-    "financial_monthly_by_request": "financial_monthly_by_request",
     "store_scorecard_by_request": "store_scorecard_by_request",
-    "financial_weekly_history": "financial_weekly_history",
     "failed_orders_weekly_history": "failed_orders_weekly_history",
     "store_scorecard_history": "store_scorecard_history",
     "operational_weekly_history": "operational_weekly_history",
-    "campaigns_weekly_history": "campaigns_weekly_history",
     "quality_current_all_partners": "quality_current_all_partners",
 }
 

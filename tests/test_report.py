@@ -8,7 +8,7 @@ from partnerlens import Partner, load_tables
 from partnerlens.operators import kpis, scorecard, stores
 from partnerlens.plans.report import partner_report, report_payload
 from partnerlens.sources.sinks import export_ready
-from tests.builders import order, store, tables
+from tests.builders import metric, order, store, tables
 from tests.oracle import rows_match
 
 RUN = Partner("ua", "NORDA", "2025-09-01", "2026-02-11", "Norda Pizza")
@@ -63,3 +63,11 @@ def test_empty_sections_are_empty_lists(spark):
     assert doc["network_store_count"] == 1
     assert doc["acceptance_current"] == [
         {"acceptance_rate": None, "availability_rate": None, "avg_rating": None}]
+
+
+def test_the_scorecard_list_has_every_row(spark):
+    stores_ = [store(k) for k in range(10_050)]
+    quiet = [metric(k, "2026-02-02 00:00:00", avail=(1, 1)) for k in range(10_050)]
+    t = tables(spark, stores=stores_, orders=[order(1, 1, "2026-02-03")], metrics=quiet)
+    doc = partner_report(t, Partner("ua", "NORDA", "2025-09-01", "2026-02-11")).select("store_weekly").first()
+    assert len(doc.store_weekly) == 10_050

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partnerlens import AllPartners, Partner, Requests, load_tables
 from partnerlens.operators import kpis, scorecard, stores
-from tests.builders import frame
+from tests.builders import frame, store, tables
 from tests.oracle import compare, rows_of_spark
 
 RUN = Partner("ua", "NORDA", "2025-09-01", "2026-02-11")
@@ -89,3 +89,10 @@ def test_approximate_customers_within_five_percent(spark, sf001):
         e = exact[(r.country, r.partner, r.period)]
         for got, want in ((r.active_users, e.active_users), (r.users_activated, e.users_activated)):
             assert abs(got - want) <= 0.05 * want and (got == 0) == (want == 0)
+
+
+def test_keyed_scopes_never_share_stores(spark):
+    t = tables(spark, stores=[store(k, partner=f"P{k}") for k in range(3)])
+    for k in [0, 1, 2] * 10:
+        keyed = Partner("ua", f"P{k}", RUN.data_start, RUN.as_of).keyed()
+        assert [r.store_id for r in keyed.stores(t).collect()] == [k]

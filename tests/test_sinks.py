@@ -103,3 +103,13 @@ def test_refresh_drops_window_periods_without_new_rows(spark):
     table = sinks.read_table(spark, target, SCORECARD_SCHEMA, "period")
     assert table.where(F.col("store_name") == "Stale").count() == 0
     assert [r.store_name for r in table.where(F.col("period") == "2026-01-05").collect()] == ["Keep"]
+
+
+def test_iso_text_keeps_wall_clock_time_in_any_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Kyiv")
+    try:
+        given = spark.sql("select timestamp_ntz'2026-03-29 03:30:00' a, timestamp_ntz'2026-03-29 03:30:00.5' b")
+        assert tuple(sinks.export_ready(given).first()) == ("2026-03-29T03:30:00", "2026-03-29T03:30:00.500000")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
