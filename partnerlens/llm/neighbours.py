@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = 20
-#: Directions, as orthonormal bases of the vectors' space.
-BASES = 2
+#: Least number of directions, which are whole orthonormal bases of the vectors' space.
+DIRECTIONS = 128
 #: Share of the directions in which a vector must collide.
 COLLIDING = 0.9
 #: Share of a shard, beside the neighbours asked for, that must collide before windows stop widening.
@@ -38,7 +38,7 @@ class Shard:
         width = vectors.shape[1] + 1
         random = np.random.default_rng(seed)
         self.directions = np.concatenate(
-            [np.linalg.qr(random.standard_normal((width, width)))[0] for _ in range(BASES)])
+            [np.linalg.qr(random.standard_normal((width, width)))[0] for _ in range(-(-DIRECTIONS // width))])
         places = self.directions @ np.column_stack([vectors, rest]).T
         self.order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(places, self.order, axis=1)

@@ -135,6 +135,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = checkpointed(base.select("doc_id", "known", codes.alias("codes")))
     joined = found.join(_pattern_finds(found), "doc_id", "left")
     spans = F.when(F.col("more").isNull(), F.col("known")).otherwise(F.array_sort(F.concat("known", "more")))
-    counts = [F.size(F.filter(spans, lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform(spans, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(KINDS)]
     return joined.select("doc_id", *counts, _named(F.col("known")).alias("base_spans"), _named(spans).alias("spans"))
