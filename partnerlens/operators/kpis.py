@@ -63,36 +63,43 @@ def delivered_orders(tables: Tables, scope: Scope, grain: Grain, span: Span, **k
 # --- financial ----------------------------------------------------------------
 
 
-def financial_frame(tables: Tables, scope: Scope, grain: Grain, span: Span) -> DataFrame:
-    """Exact financial totals per scope and period, before output shaping.
+def customer_totals(tables: Tables, scope: Scope, grain: Grain, span: Span,
+                    orders: DataFrame | None = None) -> DataFrame:
+    """Delivered orders summed per scope, period and customer.
 
-    Distinct customers are counted in two steps: orders are first combined per
-    (period, customer) with their partial sums, then customers are counted per
-    period. This avoids expanding every row once per distinct aggregate, and
-    the hot-store skew is absorbed by the partial aggregation of each step.
+    ``orders`` replaces the delivery_orders table, e.g. with newly arrived rows.
     """
-    rows = delivered_orders(tables, scope, grain, span)
-    per_user = rows.groupBy(*scope.keys, PERIOD, "user_id").agg(
+    source = tables.delivery_orders if orders is None else orders
+    rows = scope.attach(tables, source.where(delivered()), on="order_date", span=span, grain=grain)
+    return rows.groupBy(*scope.keys, PERIOD, "user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("menu_price").alias("menu"),
         F.sum("gmv_local").alias("gmv"),
         F.sum("refunded").alias("refunded"),
         F.sum("gmv_eur").alias("gmv_eur"),
-        F.max(F.when(F.col("is_first_order"), F.lit(1))).alias("first"),
+        count_where(F.col("is_first_order")).alias("first"),
     )
+
+
+def financial_frame(per_user: DataFrame, scope: Scope) -> DataFrame:
+    """Exact financial totals per scope and period from ``customer_totals``.
+
+    Distinct customers are counted in two steps: orders are first combined per
+    (period, customer) with their partial sums, then customers are counted per
+    period. This avoids expanding every row once per distinct aggregate, and
+    the hot-store skew is absorbed by the partial aggregation of each step.
+    """
     return per_user.groupBy(*scope.keys, PERIOD).agg(
         F.sum("n").alias("orders"),
         F.sum("menu").alias("_menu"),
         F.sum("gmv").alias("_gmv"),
         F.sum("refunded").alias("_refunded"),
         F.sum("gmv_eur").alias("_gmv_eur"),
-        count_where(F.col("user_id").isNotNull() & (F.col("first") == 1)).alias("users_activated"),
+        count_where(F.col("user_id").isNotNull() & (F.col("first") > 0)).alias("users_activated"),
         F.count("user_id").alias("active_users"),
     )
 
 
-
-
 def financial_columns(grain: Grain):
     """Output columns of the financial KPIs from ``financial_frame`` totals."""
     return [
@@ -113,7 +120,7 @@ def financial(
     tables: Tables, scope: Scope, grain: Grain = Grain.MONTH, span: Span | None = None
 ) -> DataFrame:
     """Financial KPIs of delivered orders per month or Monday week."""
-    f = financial_frame(tables, scope, grain, _span(grain, span))
+    f = financial_frame(customer_totals(tables, scope, grain, _span(grain, span)), scope)
     return scope.output(f, financial_columns(grain), order=["period"])
 
 
@@ -173,7 +180,7 @@ def failed_orders_frame(tables: Tables, scope: Scope, grain: Grain, span: Span,
                         orders: DataFrame | None = None) -> DataFrame:
     """Placed, delivered and failed counts per scope and period.
 
-    ``orders`` replaces the delivery_orders table, e.g. with a stream.
+    ``orders`` replaces the delivery_orders table, e.g. with newly arrived rows.
     """
     source = tables.delivery_orders if orders is None else orders
     rows = scope.attach(tables, source, on="order_date", span=span, grain=grain)
@@ -316,7 +323,7 @@ def scoped_metrics(tables: Tables, scope: Scope, span: Span, grain: Grain | None
                    **kw) -> DataFrame:
     """Metric rows of the scope's stores stamped within ``span``.
 
-    ``metrics`` replaces the store_metrics table, e.g. with a stream.
+    ``metrics`` replaces the store_metrics table, e.g. with newly arrived rows.
     """
     source = tables.store_metrics if metrics is None else metrics
     return scope.attach(

@@ -148,11 +148,11 @@ def store_quality(tables: Tables, scope: Scope, limit: int | None = 5000,
     return scope.output(scope.top_k(f, order, limit), [c for c in f.columns if c not in scope.keys], order=order)
 
 
-def store_ratings_frame(tables: Tables, scope: Scope, span: Span = Span.WEEKS,
-                        reviews: DataFrame | None = None) -> DataFrame:
-    """Counted reviews per active store and week of the review date.
+def store_rating_sums(tables: Tables, scope: Scope, span: Span = Span.WEEKS,
+                      reviews: DataFrame | None = None) -> DataFrame:
+    """Counted reviews summed per active store and week of the review date.
 
-    ``reviews`` replaces the reviews table, e.g. with a stream.
+    ``reviews`` replaces the reviews table, e.g. with newly arrived rows.
     """
     source = tables.reviews if reviews is None else reviews
     rows = scope.attach(
@@ -160,12 +160,24 @@ def store_ratings_frame(tables: Tables, scope: Scope, span: Span = Span.WEEKS,
         on="created_date", span=span, grain=Grain.WEEK, active=True,
     )
     return rows.groupBy(*scope.keys, PERIOD, "store_id").agg(
-        F.avg("rating").alias("avg_review_rating"),
+        F.sum("rating").alias("_rating_sum"),
+        F.count("rating").alias("_rating_n"),
         F.count(F.lit(1)).alias("reviews_count"),
         count_where(has_comment()).alias("comments_count"),
     )
 
 
+def mean_ratings(sums: DataFrame) -> DataFrame:
+    """``store_rating_sums`` with the mean rating in place of its sum and count."""
+    mean = ratio(F.col("_rating_sum"), F.col("_rating_n")).alias("avg_review_rating")
+    return sums.select("*", mean).drop("_rating_sum", "_rating_n")
+
+
+def store_ratings_frame(tables: Tables, scope: Scope, span: Span = Span.WEEKS) -> DataFrame:
+    """Mean rating and review counts per active store and week."""
+    return mean_ratings(store_rating_sums(tables, scope, span))
+
+
 def store_ratings(tables: Tables, scope: Scope, limit: int | None = 5000,
                   span: Span = Span.WEEKS) -> DataFrame:
     """Mean rating, review count and comment count per active store and week.
@@ -195,7 +207,7 @@ def qualifying_reviews(tables: Tables, scope: Scope, span: Span = Span.WEEKS,
                        reviews: DataFrame | None = None) -> DataFrame:
     """Commented, counted reviews of active stores in ``span``, feed columns.
 
-    ``reviews`` replaces the reviews table, e.g. with a stream.
+    ``reviews`` replaces the reviews table, e.g. with newly arrived rows.
     """
     source = tables.reviews if reviews is None else reviews
     return scope.attach(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from partnerlens.functions.calendar import Grain, Span, span_bounds
-from partnerlens.operators import kpis, scorecard, stores
+from partnerlens.operators import audit, customers, history, kpis, scorecard, stores
 from partnerlens.operators.windows import report_windows as _report_windows
 from partnerlens.plans import report as _report
 from partnerlens.plans.scope import AllPartners, Partner, Requests
@@ -224,6 +224,16 @@ def customer_reviews_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
     return stores.customer_reviews(_t(spark, folder), _all(run), 2000)
 
 
+def customer_retention_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    """How many customers won in each month kept ordering from the partner."""
+    return customers.retention(_t(spark, folder), _all(run))
+
+
+def weekly_report_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    """The weekly KPI series of every partner as flat rows."""
+    return _report.weekly_sections(_t(spark, folder), _all(run))
+
+
 # --- per request ------------------------------------------------------------------
 
 
@@ -239,6 +249,11 @@ def store_scorecard_by_request(spark, folder):
     return scorecard.store_scorecard(_t(spark, folder), Requests())
 
 
+def partner_report_sections(spark, folder):
+    """The report of every request as flat rows, to query or check row by row."""
+    return _report.report_sections(load_tables(spark, folder, validate_keys=REPORT_KEY_CHECKS), Requests())
+
+
 # --- history ----------------------------------------------------------------------
 
 
@@ -262,6 +277,16 @@ def store_scorecard_history(spark, folder, run: Partner = DEFAULT_RUN):
     return scorecard.store_scorecard(_t(spark, folder), run, Span.WEEK_HISTORY)
 
 
+def store_name_history(spark, folder):
+    """Since when each store traded under which name and city."""
+    return history.store_names(_t(spark, folder).delivery_orders)
+
+
+def report_input_audit(spark, folder):
+    """Input rows that a report would drop, double or misplace, by table and check."""
+    return audit.input_audit(_t(spark, folder))
+
+
 # --- outputs ----------------------------------------------------------------------
 
 SCORECARD_SCHEMA = T.StructType([
@@ -279,6 +304,8 @@ SCORECARD_SCHEMA = T.StructType([
     T.StructField("reviews_count", T.LongType()),
     T.StructField("comments_count", T.LongType()),
 ])
+PARTNER_SCORECARD_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("partner", T.StringType()), *SCORECARD_SCHEMA.fields])
 
 
 def export_ready(spark, folder):
@@ -293,16 +320,31 @@ def scorecard_export(spark, folder, run: Partner = DEFAULT_RUN, target: str | No
     return sinks.read_json(spark, target, SCORECARD_SCHEMA)
 
 
+def _refresh_scorecard(rows: DataFrame, run: Partner, target: str, schema: T.StructType) -> DataFrame:
+    first, last = span_bounds(Span.WEEKS, run.data_start, run.as_of)
+    return sinks.refresh_table(rows, target, schema, partition="period",
+                               first=first.isoformat(), last=last.isoformat())
+
+
 def store_scorecard_refresh(spark, folder, run: Partner = DEFAULT_RUN, target: str | None = None):
     """Merge the run's scorecard into the store-week table at ``target``.
 
     Replaces the rows of the run's four weeks and returns them.
     """
-    target = target or fresh_folder(spark, "store_scorecard")
-    first, last = span_bounds(Span.WEEKS, run.data_start, run.as_of)
     rows = scorecard.store_scorecard(_t(spark, folder), run)
-    return sinks.refresh_table(rows, target, SCORECARD_SCHEMA, partition="period",
-                               first=first.isoformat(), last=last.isoformat())
+    return _refresh_scorecard(rows, run, target or fresh_folder(spark, "store_scorecard"), SCORECARD_SCHEMA)
+
+
+def store_scorecard_refresh_all_partners(spark, folder, run: Partner = DEFAULT_RUN, target: str | None = None):
+    """The same for one store-week table of every partner; rows of stores that changed partner go too."""
+    rows = scorecard.store_scorecard(_t(spark, folder), _all(run))
+    return _refresh_scorecard(rows, run, target or fresh_folder(spark, "partner_scorecards"), PARTNER_SCORECARD_SCHEMA)
+
+
+def order_history_refresh(spark, folder, target: str | None = None):
+    """Merge the orders into the order table at ``target``, stored by order date; return all of it."""
+    return sinks.merge_table(_t(spark, folder).delivery_orders, target or fresh_folder(spark, "order_history"),
+                             key="order_id", partition="order_date")
 
 
 def partner_report(spark, folder, run: Partner = DEFAULT_RUN, target: str | None = None,

@@ -1,22 +1,26 @@
-"""The partner report: every section of a run nested into one document.
+"""The partner report: every section of a run, nested or as flat rows.
 
 ``partner_report`` returns one row per run of the scope (one partner, every
 partner, or every request) holding the run's metadata and windows, a
 ``monthly`` and a ``weekly`` struct of KPI series, the current quality,
 top stores, the catalogue and its size, the store-by-week scorecard and the
-review feed. Each section is built by its operator keyed by the run, then
-gathered with ``collect_list`` per run in its output order; a section with
-no rows becomes an empty list, never a missing field.
+review feed. A section with no rows is an empty list, never a missing field.
+``report_sections`` returns the same document as one row per section row, and
+``weekly_sections`` its weekly series only.
+
+Each section is built by its operator keyed by the run. The sections are then
+stacked, and one aggregation per run gathers them all.
 
 The section caps apply (15 top stores, 1,000 catalogue stores, 2,000
 reviews); the scorecard list has every row, zero-order stores included.
 
 For a narrow scope (one partner, a list of requests) the scope's orders,
-reviews and store metrics of every window are filtered and checkpointed
-once, and every section reads those copies: otherwise each of about a dozen
-order sections (and several review and metric sections) would scan all
-partners' rows of its window to keep a thin slice. Review order references
-still look up the whole orders table, since a review may cite any order.
+reviews and store metrics of every window are filtered and written once as
+Parquet, and every section reads its columns of those copies: otherwise each
+of about a dozen order sections (and several review and metric sections)
+would scan all partners' rows of its window to keep a thin slice. Review order
+references still look up the whole orders table, since a review may cite any
+order.
 
 ``report_payload`` turns report rows into the single-line JSON text a
 dashboard page embeds; ``write_report`` writes the documents as JSON lines.
@@ -25,17 +29,17 @@ dashboard page embeds; ``write_report`` writes the documents as JSON lines.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from partnerlens.functions.calendar import Grain
 from partnerlens.operators import kpis, stores
 from partnerlens.operators.scorecard import SCORECARD_COLUMNS, scorecard_frame, scorecard_order
 from partnerlens.plans.scope import Scope
-from partnerlens.session import checkpointed
-from partnerlens.sources.sinks import export_ready, export_type, write_json
+from partnerlens.session import stored_copy
+from partnerlens.sources.sinks import export_ready, write_json
 from partnerlens.sources.tables import Tables
 
 SERIES = ("financial", "operational", "failed_orders", "failed_reasons", "campaigns",
@@ -54,34 +58,9 @@ def _series(tables: Tables, scope: Scope, grain: Grain) -> dict[str, DataFrame]:
     }
 
 
-def gathered_type(df: DataFrame, keys: list[str]) -> T.ArrayType:
-    """Type of the list ``gather`` builds from ``df``, without planning it."""
-    return T.ArrayType(T.StructType([
-        T.StructField(f.name, export_type(f.dataType), True)
-        for f in df.schema.fields if f.name not in keys
-    ]), False)
-
-
-def gather(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """One row per run: ``name`` = the run's rows as a list of structs.
-
-    ``df`` must already be in output order; the position taken right after
-    the sort keeps that order through ``collect_list``.
-    """
-    fields = [c for c in df.columns if c not in keys]
-    ready = export_ready(df.select(*keys, *fields))
-    positioned = ready.withColumn("_pos", F.monotonically_increasing_id())
-    lists = positioned.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", *fields))).alias("_rows")
-    )
-    return lists.select(
-        *keys,
-        F.transform("_rows", lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias(name),
-    )
-
-
-def _empty_if_missing(name: str, dtype: T.DataType) -> Column:
-    return F.coalesce(F.col(name), F.array().cast(dtype)).alias(name)
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    """All rows of ``frames``, NULL in the columns that a frame lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def _section_tables(tables: Tables, scope: Scope) -> tuple[Tables, Tables]:
@@ -90,7 +69,7 @@ def _section_tables(tables: Tables, scope: Scope) -> tuple[Tables, Tables]:
     Returns (tables for every section but the review feed, tables for the
     review feed). For a narrow scope the first holds the in-scope orders,
     reviews and metrics dated in any window of the scope, each written once to
-    the shared checkpoint folder; the orders lack ``order_ref``, so the review
+    the shared folder; the orders lack ``order_ref``, so the review
     feed keeps the whole orders table for its order lookup.
     """
     tables.stores  # load and key-check the stores before the copies share them
@@ -108,13 +87,33 @@ def _section_tables(tables: Tables, scope: Scope) -> tuple[Tables, Tables]:
     # of the advisory size (and split a hot partner's slice). The three writes
     # are independent jobs, submitted together.
     with ThreadPoolExecutor(len(rows)) as pool:
-        copies = dict(zip(rows, pool.map(lambda df: checkpointed(df.hint("rebalance")),
-                                         rows.values())))
+        copies = dict(zip(rows, pool.map(lambda name: stored_copy(rows[name].hint("rebalance"), name), rows)))
     orders = copies.pop("delivery_orders")
     own = tables.replaced(**copies)
     return own.replaced(delivery_orders=orders), own
 
 
+def _sections(tables: Tables, s: Scope) -> dict[str, DataFrame]:
+    """Every section of keyed scope ``s`` by its path in the document, each sorted by run and in its own order."""
+    t, feed = _section_tables(tables, s)
+    card = scorecard_frame(t, s)
+    return {
+        **{f"monthly.{name}": df for name, df in _series(t, s, Grain.MONTH).items()},
+        **{f"weekly.{name}": df for name, df in _series(t, s, Grain.WEEK).items()},
+        "acceptance_current": kpis.quality_current(t, s),
+        "top_stores": stores.top_stores(t, s, 15),
+        "network_stores": stores.network_stores(t, s, 1000),
+        "store_weekly": card.orderBy(*s.keys, *scorecard_order()).select(*s.keys, *SCORECARD_COLUMNS),
+        "customer_reviews": stores.customer_reviews(feed, s, 2000),
+    }
+
+
+def _runs(tables: Tables, s: Scope) -> DataFrame:
+    """Each run's metadata and windows with the size of its catalogue."""
+    return s.spine(tables).join(stores.network_store_count(tables, s), list(s.keys), "left").withColumn(
+        "network_store_count", F.coalesce("network_store_count", F.lit(0).cast("bigint")))
+
+
 def partner_report(
     tables: Tables,
     scope: Scope,
@@ -128,24 +127,20 @@ def partner_report(
     """
     s = scope.keyed()
     keys = list(s.keys)
-    t, feed = _section_tables(tables, s)
-    lists: dict[str, DataFrame] = {}
-    for grain, prefix in ((Grain.MONTH, "monthly"), (Grain.WEEK, "weekly")):
-        for name, df in _series(t, s, grain).items():
-            lists[f"{prefix}_{name}"] = df
-    lists["acceptance_current"] = kpis.quality_current(t, s)
-    lists["top_stores"] = stores.top_stores(t, s, 15)
-    lists["network_stores"] = stores.network_stores(t, s, 1000)
-    card = scorecard_frame(t, s)
-    lists["store_weekly"] = card.orderBy(*keys, *scorecard_order()).select(*keys, *SCORECARD_COLUMNS)
-    lists["customer_reviews"] = stores.customer_reviews(feed, s, 2000)
-
-    spine = s.spine(tables)
-    count = stores.network_store_count(tables, s)
-    doc = spine.join(count, keys, "left")
-    types = {name: gathered_type(df, keys) for name, df in lists.items()}
-    for name, df in lists.items():
-        doc = doc.join(gather(df, keys, name), keys, "left")
+    found = _sections(tables, s)
+    fields = {name: [c for c in df.columns if c not in keys] for name, df in found.items()}
+    # The position taken right after a section's sort keeps its order through the gathering.
+    rows = _stacked([
+        export_ready(df).select(*keys, F.struct(F.monotonically_increasing_id().alias("_pos"), *fields[name]).alias(name))
+        for name, df in found.items()
+    ])
+    # Every run has a row of current quality, so none is missing here.
+    lists = rows.groupBy(*keys).agg(*[F.array_sort(F.collect_list(f"`{name}`")).alias(name) for name in found])
+    doc = _runs(tables, s).join(lists, keys)
+
+    def section(name: str) -> Column:
+        return F.transform(f"`{name}`", lambda row: F.struct(*[row[c].alias(c) for c in fields[name]])).alias(
+            name.split(".")[-1])
 
     if generated_at is None:
         stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm 'UTC'")
@@ -154,10 +149,6 @@ def partner_report(
     else:
         stamp = generated_at
 
-    def series(prefix: str) -> Column:
-        return F.struct(*[_empty_if_missing(f"{prefix}_{n}", types[f"{prefix}_{n}"]).alias(n)
-                          for n in SERIES])
-
     run_keys = [k for k in keys if k not in ("country", "partner")]
     return doc.select(
         *run_keys,
@@ -167,17 +158,43 @@ def partner_report(
           for c in ("data_start", "data_end", "weekly_start", "weekly_end")],
         F.col("partner").alias("partner_name"),
         "partner_display",
-        series("monthly").alias("monthly"),
-        series("weekly").alias("weekly"),
-        _empty_if_missing("acceptance_current", types["acceptance_current"]),
-        _empty_if_missing("top_stores", types["top_stores"]),
-        _empty_if_missing("network_stores", types["network_stores"]),
-        F.coalesce(F.col("network_store_count"), F.lit(0)).alias("network_store_count"),
-        _empty_if_missing("store_weekly", types["store_weekly"]),
-        _empty_if_missing("customer_reviews", types["customer_reviews"]),
+        *[F.struct(*[section(f"{prefix}.{name}") for name in SERIES]).alias(prefix) for prefix in ("monthly", "weekly")],
+        section("acceptance_current"),
+        section("top_stores"),
+        section("network_stores"),
+        "network_store_count",
+        section("store_weekly"),
+        section("customer_reviews"),
     )
 
 
+def report_sections(tables: Tables, scope: Scope) -> DataFrame:
+    """The report of each run as flat rows: its keys, ``section``, ``position`` and the section's columns.
+
+    ``position`` counts a section's rows from 1. Section ``run`` holds the
+    run's metadata, windows and catalogue size in one row.
+    """
+    s = scope.keyed()
+    keys = list(s.keys)
+    # Runs hold aggregated or capped rows only, so numbering one section of a run is a small sort.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_pos")).cast("bigint").alias("position")
+    sections = [
+        df.withColumn("_pos", F.monotonically_increasing_id()).select(
+            *keys, F.lit(name).alias("section"), place, *[c for c in df.columns if c not in keys])
+        for name, df in {"run": _runs(tables, s), **_sections(tables, s)}.items()
+    ]
+    return _stacked(sections)
+
+
+def weekly_sections(tables: Tables, scope: Scope) -> DataFrame:
+    """The weekly KPI series of each run as flat rows: its keys, ``section`` and the section's columns."""
+    s = scope.keyed()
+    return _stacked([
+        df.select(*s.keys, F.lit(name).alias("section"), *[c for c in df.columns if c not in s.keys])
+        for name, df in _series(tables, s, Grain.WEEK).items()
+    ])
+
+
 def report_payload(report: DataFrame, keys: tuple[str, ...] = ("country", "partner_name")) -> DataFrame:
     """The report of each run as one line of JSON text, NULL fields kept."""
     body = [c for c in report.columns]

@@ -44,6 +44,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return shared_folder(spark, "partnerlens", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the shared folder.
+
+    Unlike a checkpoint the copy is columnar, so later reads still prune
+    columns and push filters down. The folder stays until its owner expires it.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def build_session(master: str | None = None, app_name: str = "partnerlens") -> SparkSession:
     """A session with the settings the reports are tuned for.
 

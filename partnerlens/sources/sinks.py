@@ -7,14 +7,24 @@
   fields written as ``null``.
 * ``refresh_table``: replace one window of periods in a long-lived
   period-partitioned Parquet table, leaving other periods untouched.
+* ``merge_table``: replace rows with equal keys in a long-lived partitioned
+  Parquet table and add new ones, touching only the partitions that change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partnerlens.functions.joins import join_small
+from partnerlens.session import stored_copy
+
+# Folder that Spark gives a partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def iso_timestamp(ts: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss', plus '.ffffff' only when microseconds are non-zero.
@@ -25,15 +35,6 @@ def iso_timestamp(ts: Column) -> Column:
     return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
-def export_type(dtype: T.DataType) -> T.DataType:
-    """The type ``export_ready`` gives a top-level column of type ``dtype``."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return T.StringType()
-    if isinstance(dtype, T.DecimalType):
-        return T.DoubleType()
-    return dtype
-
-
 def export_ready(df: DataFrame) -> DataFrame:
     """Same rows and column names, with values JSON can carry exactly."""
     cols = []
@@ -61,19 +62,36 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, in any file system Spark reads."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or ())
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> DataFrame:
-    """A period-partitioned table in ``schema``'s column order."""
+    """A table partitioned by ``partition``, in ``schema``'s column order."""
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[f.name for f in schema.fields])
 
 
+def _replace_partitions(rows: DataFrame, path: str, partition: str, touched: Iterable) -> None:
+    """Give each ``touched`` partition of the table at ``path`` exactly its rows in ``rows``.
+
+    ``rows`` must be stored elsewhere. Partitions with new rows are overwritten
+    in one write, which sends a partition to few tasks; the rest then get an empty file. No other folder is touched,
+    and a repeated call repairs one that broke off.
+    """
+    (rows.hint("rebalance", F.col(partition)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+    filled = {row[0] for row in rows.select(partition).distinct().collect()}
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(partition).schema)
+    for value in set(touched) - filled:
+        folder = NULL_PARTITION if value is None else value
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={folder}")
+
+
 def refresh_table(
     rows: DataFrame,
     path: str,
@@ -85,29 +103,42 @@ def refresh_table(
 ) -> DataFrame:
     """Replace every row of ``path`` whose ``partition`` lies in [first, last].
 
-    ``rows`` are the new rows of that range. The table is partitioned by
-    ``partition``, so the usual run only overwrites the partitions it has
-    rows for (dynamic partition overwrite) and never reads or rewrites other
-    periods. If an old partition in the range has no new rows, it must
-    disappear; then the table is rewritten once from a reliable checkpoint,
-    which also cuts the plan's dependency on the files being replaced.
-    Returns the table's rows in the range after the refresh.
+    ``rows`` are the new rows of that range; they are computed once. Only
+    partitions in the range are written, those without new rows included, so
+    other periods' files stay as they are. Returns the table's rows in the
+    range after the refresh.
     """
     spark = rows.sparkSession
-    in_range = (F.col(partition) >= F.lit(first)) & (F.col(partition) <= F.lit(last))
-    rows = rows.select(*[f.name for f in schema.fields])
-    if not _exists(spark, path):
-        rows.write.mode("errorifexists").partitionBy(partition).parquet(path)
-    else:
-        old = read_table(spark, path, schema, partition)
-        stale = (
-            old.where(in_range).select(partition).distinct()
-            .join(rows.select(partition).distinct(), partition, "left_anti")
-        )
-        if stale.isEmpty():
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition).parquet(path))
-        else:
-            merged = old.where(~in_range).unionByName(rows).checkpoint()
-            merged.write.mode("overwrite").partitionBy(partition).parquet(path)
+    in_range = F.col(partition).between(first, last)
+    rows = stored_copy(rows.select(*[f.name for f in schema.fields]), "refresh")
+    old = []
+    if matching_paths(spark, path):
+        periods = read_table(spark, path, schema, partition).where(in_range).select(partition).distinct()
+        old = [row[0] for row in periods.collect()]
+    _replace_partitions(rows, path, partition, old)
     return read_table(spark, path, schema, partition).where(in_range)
+
+
+def merge_table(rows: DataFrame, path: str, *, key: str, partition: str) -> DataFrame:
+    """Merge ``rows`` by ``key`` into the table at ``path``, stored by ``partition``; return the whole table.
+
+    A stored row with an equal key is replaced whole, also when its partition
+    changed; other stored rows stay. Of several new rows with one key the
+    greatest, column by column, counts. Only partitions that gain, lose or
+    change a row are rewritten; the search for stored keys reads two columns.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    new = rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    new = stored_copy(new, "merge")
+    touched = []
+    if matching_paths(spark, path):
+        stored, keys = read_table(spark, path, schema, partition), new.select(key)
+        moved = join_small(stored.select(key, partition), keys, key, "left_semi").select(partition)
+        # One value per partition, so that the scan of the stored rows is pruned to them.
+        touched = [row[0] for row in moved.union(new.select(partition)).distinct().collect()]
+        changes = F.col(partition).isin([value for value in touched if value is not None])
+        if None in touched:
+            changes = changes | F.col(partition).isNull()
+        new = stored_copy(new.unionByName(join_small(stored.where(changes), keys, key, "left_anti")), "merged")
+    _replace_partitions(new, path, partition, touched)
+    return read_table(spark, path, schema, partition)

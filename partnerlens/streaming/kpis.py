@@ -1,24 +1,21 @@
 """Report sections kept current while fact rows stream in.
 
 A fact table (orders, metrics or reviews) is read as a stream of appended
-Parquet files with its declared schema; the other tables are read whole.
-Each stream reuses the batch operator's plan on the streaming frame, so the
-result after all rows have arrived equals the batch section over the same
-tables, whatever the arrival order or batch sizes. No watermark is set:
-rows arriving after later-dated rows still count, because every window is
-bounded by the run date, which also bounds the state.
-
-Aggregating streams run in complete mode: Spark keeps the running totals in
-its checkpointed state store, and each micro-batch replaces the result
-folder with the full, exact totals (an idempotent overwrite, so a replayed
-batch after a restart writes the same files). Reading a result applies the
-same output shaping as the batch operator. Distinct customers are counted by
-de-duplicating (period, customer) pairs in state before the totals.
-
-The review feed is append-only: each micro-batch's qualifying reviews get
-their order reference from the whole orders table and are written to a
-folder named for the batch id, so a replayed batch overwrites its own output
-and never duplicates rows.
+Parquet files with its declared schema; the other tables are read whole. Each
+micro-batch goes once through the batch operator's own first step, which sums
+it into small mergeable rows (per customer, store or period), and these are
+written to a folder of their own. Reading a result adds up the rows of all
+micro-batches and applies the batch operator's output shape, so it equals the
+batch section over the same rows, whatever their arrival order or batch sizes.
+Rows that arrive after later-dated ones still count.
+
+No totals are kept in memory or rewritten. A micro-batch's folder counts once
+Spark has marked it complete and never changes after that: a replay after a
+restart skips it, and a reader sees whole micro-batches only. Before the first
+one a result is empty.
+
+The review feed stores qualifying reviews; their order references are looked
+up when the feed is read, once for all of them.
 """
 
 from __future__ import annotations
@@ -30,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partnerlens.functions.calendar import DEFAULT_SPAN, Grain, Span
-from partnerlens.functions.predicates import delivered
 from partnerlens.operators import kpis, stores
 from partnerlens.plans.scope import PERIOD, Scope
 from partnerlens.sources import schemas
+from partnerlens.sources.sinks import matching_paths
 from partnerlens.sources.tables import Tables
 
+# The file that Spark adds to a folder once a write is complete.
+COMPLETE = "_SUCCESS"
+
 
 def read_stream(
     spark: SparkSession, source: str, table: str, *, files_per_batch: int | None = None
@@ -48,44 +48,33 @@ def read_stream(
     return reader.parquet(source)
 
 
-def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
+def _start(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], result: str, checkpoint: str,
+           once: bool) -> StreamingQuery:
+    """Write ``summed`` of every micro-batch of ``rows`` to its own folder in ``result``."""
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{result.rstrip('/')}/batch_id={batch_id}"
+        if not matching_paths(batch.sparkSession, f"{folder}/{COMPLETE}"):
+            summed(batch).write.mode("overwrite").parquet(folder)
 
-def _start(df: DataFrame, mode: str, sink: Callable, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-# --- financial ----------------------------------------------------------------
+def _stored(tables: Tables, result: str, like: DataFrame) -> DataFrame:
+    """The rows of all complete micro-batches, in the columns of ``like``."""
+    done = [path.removesuffix(f"/{COMPLETE}") for path in matching_paths(tables.spark, f"{result.rstrip('/')}/*/{COMPLETE}")]
+    if not done:
+        return tables.spark.createDataFrame([], like.schema)
+    return tables.spark.read.schema(like.schema).parquet(*done)
 
 
-def financial_totals(tables: Tables, scope: Scope, orders: DataFrame, grain: Grain,
-                     span: Span) -> DataFrame:
-    """Streaming financial totals per scope and period, in the batch frame's columns."""
-    rows = scope.attach(tables, orders.where(delivered()), on="order_date", span=span, grain=grain)
-    keys = [*scope.keys, PERIOD]
-    money = ("menu_price", "gmv_local", "refunded", "gmv_eur")
-    none = {m: F.lit(None).cast(schemas.MONEY).alias(m) for m in money}
-    orders_part = rows.select(*keys, F.lit(1).alias("n"), *money,
-                              F.lit(0).alias("act"), F.lit(0).alias("first"))
-    users = rows.where(F.col("user_id").isNotNull())
-    active = users.dropDuplicates([*keys, "user_id"]).select(
-        *keys, F.lit(0).alias("n"), *none.values(), F.lit(1).alias("act"), F.lit(0).alias("first"))
-    activated = users.where(F.col("is_first_order")).dropDuplicates([*keys, "user_id"]).select(
-        *keys, F.lit(0).alias("n"), *none.values(), F.lit(0).alias("act"), F.lit(1).alias("first"))
-    return orders_part.unionByName(active).unionByName(activated).groupBy(*keys).agg(
-        F.sum("n").cast("bigint").alias("orders"),
-        F.sum("menu_price").alias("_menu"),
-        F.sum("gmv_local").alias("_gmv"),
-        F.sum("refunded").alias("_refunded"),
-        F.sum("gmv_eur").alias("_gmv_eur"),
-        F.sum("first").cast("bigint").alias("users_activated"),
-        F.sum("act").cast("bigint").alias("active_users"),
-    )
+def _added_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``, every other column summed."""
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in keys])
+
+
+# --- financial ----------------------------------------------------------------
 
 
 def financial_stream(
@@ -93,13 +82,15 @@ def financial_stream(
     *, grain: Grain = Grain.MONTH, span: Span | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Keep the financial KPIs in folder ``result`` current as orders arrive."""
-    totals = financial_totals(tables, scope, orders, grain, span or DEFAULT_SPAN[grain])
-    return _start(totals, "complete", _overwrite(result), checkpoint, once)
+    span = span or DEFAULT_SPAN[grain]
+    return _start(orders, lambda batch: kpis.customer_totals(tables, scope, grain, span, batch),
+                  result, checkpoint, once)
 
 
-def read_financial(spark: SparkSession, scope: Scope, result: str,
-                   grain: Grain = Grain.MONTH) -> DataFrame:
-    return scope.output(spark.read.parquet(result), kpis.financial_columns(grain), order=["period"])
+def read_financial(tables: Tables, scope: Scope, result: str, grain: Grain = Grain.MONTH) -> DataFrame:
+    parts = _stored(tables, result, kpis.customer_totals(tables, scope, grain, DEFAULT_SPAN[grain]))
+    totals = kpis.financial_frame(_added_up(parts, [*scope.keys, PERIOD, "user_id"]), scope)
+    return scope.output(totals, kpis.financial_columns(grain), order=["period"])
 
 
 # --- failed orders ------------------------------------------------------------
@@ -110,13 +101,14 @@ def failed_orders_stream(
     *, grain: Grain = Grain.WEEK, span: Span | None = None, once: bool = True,
 ) -> StreamingQuery:
     """Keep placed, delivered and failed counts current as orders arrive."""
-    totals = kpis.failed_orders_frame(tables, scope, grain, span or DEFAULT_SPAN[grain], orders)
-    return _start(totals, "complete", _overwrite(result), checkpoint, once)
+    span = span or DEFAULT_SPAN[grain]
+    return _start(orders, lambda batch: kpis.failed_orders_frame(tables, scope, grain, span, batch),
+                  result, checkpoint, once)
 
 
-def read_failed_orders(spark: SparkSession, scope: Scope, result: str,
-                       grain: Grain = Grain.WEEK) -> DataFrame:
-    return scope.output(spark.read.parquet(result), kpis.failed_orders_columns(grain), order=["period"])
+def read_failed_orders(tables: Tables, scope: Scope, result: str, grain: Grain = Grain.WEEK) -> DataFrame:
+    parts = _stored(tables, result, kpis.failed_orders_frame(tables, scope, grain, DEFAULT_SPAN[grain]))
+    return scope.output(_added_up(parts, [*scope.keys, PERIOD]), kpis.failed_orders_columns(grain), order=["period"])
 
 
 # --- quality ------------------------------------------------------------------
@@ -130,13 +122,14 @@ def quality_stream(
 
     Restated and repeated metric rows all count, as in the batch section.
     """
-    sums = kpis.quality_frame(tables, scope, grain, span or DEFAULT_SPAN[grain], metrics)
-    return _start(sums, "complete", _overwrite(result), checkpoint, once)
+    span = span or DEFAULT_SPAN[grain]
+    return _start(metrics, lambda batch: kpis.quality_frame(tables, scope, grain, span, batch),
+                  result, checkpoint, once)
 
 
-def read_quality(spark: SparkSession, scope: Scope, result: str,
-                 grain: Grain = Grain.DAY) -> DataFrame:
-    return scope.output(spark.read.parquet(result), [kpis._period(grain), *kpis.quality_rates()],
+def read_quality(tables: Tables, scope: Scope, result: str, grain: Grain = Grain.DAY) -> DataFrame:
+    parts = _stored(tables, result, kpis.quality_frame(tables, scope, grain, DEFAULT_SPAN[grain]))
+    return scope.output(_added_up(parts, [*scope.keys, PERIOD]), [kpis._period(grain), *kpis.quality_rates()],
                         order=["period"])
 
 
@@ -148,13 +141,14 @@ def store_ratings_stream(
     *, span: Span = Span.WEEKS, once: bool = True,
 ) -> StreamingQuery:
     """Keep per-store weekly rating means and counts current as reviews arrive."""
-    frame = stores.store_ratings_frame(tables, scope, span, reviews)
-    return _start(frame, "complete", _overwrite(result), checkpoint, once)
+    return _start(reviews, lambda batch: stores.store_rating_sums(tables, scope, span, batch),
+                  result, checkpoint, once)
 
 
-def read_store_ratings(spark: SparkSession, scope: Scope, result: str) -> DataFrame:
+def read_store_ratings(tables: Tables, scope: Scope, result: str) -> DataFrame:
+    parts = _stored(tables, result, stores.store_rating_sums(tables, scope))
     return scope.output(
-        spark.read.parquet(result),
+        stores.mean_ratings(_added_up(parts, [*scope.keys, PERIOD, "store_id"])),
         [stores.week_label(), "store_id", "avg_review_rating", "reviews_count", "comments_count"],
         order=["period", "store_id"],
     )
@@ -167,17 +161,12 @@ def customer_reviews_stream(
     tables: Tables, scope: Scope, reviews: DataFrame, result: str, checkpoint: str,
     *, span: Span = Span.WEEKS, once: bool = True,
 ) -> StreamingQuery:
-    """Append each qualifying review, with its order reference, to ``result``."""
-    rows = stores.qualifying_reviews(tables, scope, span, reviews)
-    columns = [*scope.out_keys, *stores.REVIEW_COLUMNS]
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        out = stores.with_order_refs(tables, batch).select(*columns)
-        out.write.mode("overwrite").parquet(f"{result.rstrip('/')}/batch_id={batch_id}")
-
-    return _start(rows, "append", append, checkpoint, once)
+    """Append each qualifying review to ``result``."""
+    return _start(reviews, lambda batch: stores.qualifying_reviews(tables, scope, span, batch),
+                  result, checkpoint, once)
 
 
-def read_customer_reviews(spark: SparkSession, scope: Scope, result: str) -> DataFrame:
-    feed = spark.read.parquet(result)
-    return feed.select(*scope.out_keys, *stores.REVIEW_COLUMNS)
+def read_customer_reviews(tables: Tables, scope: Scope, result: str) -> DataFrame:
+    """All reviews of the feed, with the references of the orders known by now."""
+    feed = _stored(tables, result, stores.qualifying_reviews(tables, scope))
+    return stores.with_order_refs(tables, feed).select(*scope.out_keys, *stores.REVIEW_COLUMNS)

@@ -54,6 +54,11 @@ CASES = {
     "store_scorecard_history": "store_scorecard_history",
     "operational_weekly_history": "operational_weekly_history",
     "quality_current_all_partners": "quality_current_all_partners",
+    "customer_retention_all_partners": "customer_retention_all_partners",
+    "store_name_history": "store_name_history",
+    "report_input_audit": "report_input_audit",
+    "order_history_refresh": "load_delivery_orders",
+    "store_scorecard_refresh_all_partners": "store_scorecard_all_partners",
 }
 
 

@@ -52,28 +52,39 @@ def test_financial_stream_equals_batch(spark, sf0001):
     t = load_tables(spark, sf0001)
     result = _run(spark, "delivery_orders", sf0001,
                   lambda s, r, c: streams.financial_stream(t, RUN, s, r, c))
-    _same(streams.read_financial(spark, RUN, result), kpis.financial(t, RUN))
+    _same(streams.read_financial(t, RUN, result), kpis.financial(t, RUN))
 
 
 def test_failed_orders_stream_equals_batch(spark, sf0001):
     t = load_tables(spark, sf0001)
     result = _run(spark, "delivery_orders", sf0001,
                   lambda s, r, c: streams.failed_orders_stream(t, RUN, s, r, c))
-    _same(streams.read_failed_orders(spark, RUN, result), kpis.failed_orders(t, RUN, Grain.WEEK))
+    _same(streams.read_failed_orders(t, RUN, result), kpis.failed_orders(t, RUN, Grain.WEEK))
 
 
 def test_quality_stream_equals_batch(spark, sf0001):
     t = load_tables(spark, sf0001)
     result = _run(spark, "store_metrics", sf0001,
                   lambda s, r, c: streams.quality_stream(t, RUN, s, r, c))
-    _same(streams.read_quality(spark, RUN, result), kpis.quality(t, RUN, Grain.DAY))
+    _same(streams.read_quality(t, RUN, result), kpis.quality(t, RUN, Grain.DAY))
 
 
 def test_review_streams_equal_batch(spark, sf0001):
     t = load_tables(spark, sf0001)
     result = _run(spark, "reviews", sf0001,
                   lambda s, r, c: streams.store_ratings_stream(t, RUN, s, r, c))
-    _same(streams.read_store_ratings(spark, RUN, result), stores.store_ratings(t, RUN, None))
+    _same(streams.read_store_ratings(t, RUN, result), stores.store_ratings(t, RUN, None))
     feed = _run(spark, "reviews", sf0001,
                 lambda s, r, c: streams.customer_reviews_stream(t, RUN, s, r, c))
-    _same(streams.read_customer_reviews(spark, RUN, feed), stores.customer_reviews(t, RUN, None))
+    _same(streams.read_customer_reviews(t, RUN, feed), stores.customer_reviews(t, RUN, None))
+
+
+def test_results_are_empty_before_the_first_batch_and_skip_broken_ones(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    _, result, _ = _folders(spark, "none-yet")
+    # A folder without Spark's mark of completion, as a write that broke off leaves it.
+    t.reviews.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{result}/batch_id=0")
+    for read, like in ((streams.read_customer_reviews, stores.customer_reviews), (streams.read_financial, kpis.financial),
+                       (streams.read_store_ratings, stores.store_ratings)):
+        found = read(t, RUN, result)
+        assert found.columns == like(t, RUN).columns and found.count() == 0
