@@ -62,10 +62,12 @@ def lookup(
     a few weeks of reviews). When the distinct keys of ``rows`` are proven
     few, they are broadcast into a semi-join that trims ``table`` during its
     scan, so only matching rows are shuffled; otherwise both sides shuffle on
-    ``key``.
+    ``key``. Rows without a key match nothing and are spread over all tasks.
     """
     keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
     wanted = table.select(key, *columns)
     if at_most(keys, broadcast_limit(rows)):
         wanted = wanted.join(F.broadcast(keys), key, "left_semi")
-    return rows.join(wanted, key, "left")
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(0)
+    return rows.withColumn("_spread", spread).join(
+        wanted.withColumn("_spread", F.lit(0).cast("bigint")), [key, "_spread"], "left").drop("_spread")

@@ -87,14 +87,14 @@ def network_store_count(tables: Tables, scope: Scope) -> DataFrame:
 
 def store_sales_frame(tables: Tables, scope: Scope, span: Span = Span.WEEKS) -> DataFrame:
     """Delivered orders of active stores per (week, store_id, order's name, city)."""
+    orders = tables.delivery_orders.where(delivered()).select(
+        "store_id", "order_date", "store_name", "city", F.lit(1).alias("orders"), F.col("menu_price").alias("_menu"))
     rows = scope.attach(
-        tables, tables.delivery_orders.where(delivered()),
+        tables, scope.by_day(tables, orders, ["store_name", "city"]),
         on="order_date", span=span, grain=Grain.WEEK, active=True,
     )
     return rows.groupBy(*scope.keys, PERIOD, "store_id", "store_name", "city").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("menu_price").alias("_menu"),
-    )
+        F.sum("orders").alias("orders"), F.sum("_menu").alias("_menu"))
 
 
 def store_sales_order():

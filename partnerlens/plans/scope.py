@@ -144,6 +144,15 @@ class Scope:
             joined = joined.withColumn(PERIOD, cal.period_start(F.col(on), grain, timestamp=timestamp))
         return joined
 
+    def by_day(self, tables: Tables, orders: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Orders ready for ``attach``, in as few rows as the scope gains from.
+
+        ``orders`` has ``store_id``, ``order_date``, the columns ``by`` and
+        otherwise measures to be summed. Where each order serves one run, they
+        are left as they are.
+        """
+        return orders
+
     def top_k(
         self, df: DataFrame, order: Sequence[Column], k: int | None,
         *, rank_col: str | None = None, ties: bool = False,
@@ -210,6 +219,9 @@ class KeyedScope(Scope):
     def _store_side_is_small(self, tables, active, columns):
         return self.inner._store_side_is_small(tables, active, columns)
 
+    def by_day(self, tables, orders, by):
+        return self.inner.by_day(tables, orders, by)
+
     def spine(self, tables):
         return self.inner.spine(tables)
 
@@ -356,6 +368,12 @@ class Requests(Scope):
             }
         return cache["envelopes"][span]
 
+    def by_day(self, tables, orders, by):
+        """The orders of requested stores summed per day, so that requests for one store copy sums, not orders."""
+        keys = ["store_id", "order_date", *by]
+        own = self.own_rows(tables, orders, on="order_date")
+        return own.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in own.columns if c not in keys])
+
     def row_bounds(self, span):
         return cal.span_bound_cols(span, F.col("_data_start"), F.col("_as_of"))
 
