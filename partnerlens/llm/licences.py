@@ -150,10 +150,14 @@ def find_licences(docs: DataFrame, most: int = FIT_ROWS) -> DataFrame:
     licence notice, in code points, end exclusive, and ``families`` the
     distinct families in order of name; both are comma-joined and empty
     without a notice or for a NULL text. The classifier is fitted on the
-    driver with the first line of at most ``most`` documents, chosen by a
-    hash of the id, as further unknown examples.
+    driver with the first line of at most ``most`` documents, those of lowest
+    hash of the id, as further unknown examples. Only documents of low hash,
+    about four for each one wanted, are looked at, so that all tasks together
+    send few lines to the driver.
     """
-    sample = docs.where("text is not null").select("doc_id", F.substring_index("text", "\n", 1).alias("line")).where(
+    share = 4 * (most + 100) / max(1, docs.count())
+    low = F.xxhash64("doc_id") < int(2 ** 64 * share) - 2 ** 63 if share < 1 else F.lit(True)
+    sample = docs.where(low & F.col("text").isNotNull()).select("doc_id", F.substring_index("text", "\n", 1).alias("line")).where(
         ~F.col("line").rlike(f"(?i){VOCABULARY.pattern}")).orderBy(F.xxhash64("doc_id"), "line").limit(most)
     classifier = fit([row.line[:1000] for row in sample.select("line").collect()])
 
