@@ -1,11 +1,13 @@
-"""Licence notices in texts, by a paragraph classifier that a template comparison confirms.
+"""Licence notices in texts, by a passage classifier that a template comparison confirms.
 
 A logistic regression over hashed word n-grams learns each licence family
 from the standard notices below and their shortened variants, and the class
 "unknown" from paragraphs of the corpus that share no licence vocabulary and
-from notices with their naming words removed. A paragraph counts for a family
-if its calibrated chance is high and its words also match one of the
-family's notices.
+from notices with their naming words removed. Passages are windows of words that
+may run over the line breaks of a paragraph, so hard-wrapped notices are
+found like those on one line. A passage counts for a family if its words match
+one of the family's notices and its calibrated chance is high. SPDX tags name
+their licences and need no classifier.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ NOTICES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software.",
     ],
     "bsd": [
         "Released under the BSD License.",
@@ -50,6 +54,11 @@ NOTICES = {
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License",
     ],
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
@@ -59,18 +68,45 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
+    "cc0": [
+        "Released under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work.",
+    ],
+    "epl": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "unlicense": [
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
 FAMILIES = (*NOTICES, "unknown")
 #: Words that name a family; a notice without them is unknown.
-NAMES = {"apache", "mit", "bsd", "gnu", "lesser", "mozilla", "cc", "creative", "commons", "by", "nc", "sa"}
-#: Every notice has one of these stems, so other paragraphs need no classifier.
-VOCABULARY = re.compile(r"licen[cs]e|redistribut|permission is hereby", re.IGNORECASE)
+NAMES = {"apache", "mit", "bsd", "gnu", "lesser", "mozilla", "cc", "creative", "commons", "by", "nc", "sa",
+         "affero", "cc0", "eclipse", "isc", "unlicense", "unencumbered"}
+#: Every notice has one of these stems, so other passages need no classifier.
+VOCABULARY = re.compile(r"licen[cs]e|redistribut|permission|unencumbered|waived|cc0", re.IGNORECASE)
+SPDX = re.compile(
+    r"(?i:SPDX-License-Identifier:)[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)")
+#: Licence names in an SPDX expression; exceptions after WITH are none.
+SPDX_NAME = re.compile(r"(?<![\w.+:-])(?!(?:AND|OR|WITH)\b)(?<!WITH )[A-Za-z][A-Za-z0-9.+-]*")
 HASHED = 1 << 12
 #: Most paragraphs of the corpus that a fit gathers as unknown.
 FIT_ROWS = 2000
 CHANCE = 0.7
 MATCH = 0.6
+#: Most words on each side of a match that its passage takes from the same lines.
+AROUND = 8
 _WORD = re.compile(r"[^\W_]+")
+_BLANK = re.compile(r"\n[^\S\n]*(?=\n)")
 
 
 def words_of(text: str) -> list[str]:
@@ -104,7 +140,9 @@ def examples(paragraphs: list[str], seed: int = 5) -> list[tuple[np.ndarray, int
     found = [(words_of(text), len(NOTICES)) for text in paragraphs]
     for family, notices in enumerate(NOTICES.values()):
         for words in map(words_of, notices):
-            found += [(words, family)] * 5 + [([w for w in words if w not in NAMES], len(NOTICES))] * 5
+            found += [(words, family)] * 5
+            if NAMES & set(words):
+                found += [([w for w in words if w not in NAMES], len(NOTICES))] * 5
             for _ in range(40):
                 kept = [word for word in words if word in NAMES or random.random() > 0.15]
                 found.append((kept, family))
@@ -136,20 +174,111 @@ def fit(paragraphs: list[str], steps: int = 200) -> Classifier:
     return Classifier(weights, biases, min(losses, key=losses.get))
 
 
-def notice_match(words: list[str], family: str) -> float:
-    """Largest share of a notice's words that a paragraph has, 0 to 1, the naming words all among them; else 0."""
-    own = set(words)
-    notices = [set(words_of(notice)) for notice in NOTICES[family]]
-    return max((len(own & notice) / len(notice) for notice in notices if notice & NAMES <= own), default=0.0)
+def _templates() -> list[tuple[str, frozenset[str], int]]:
+    """Family, distinct words and window length, in words, of each notice."""
+    given = [(family, words_of(notice)) for family, notices in NOTICES.items() for notice in notices]
+    return [(family, frozenset(words), len(words) + len(words) // 4 + 2) for family, words in given]
+
+
+TEMPLATES = _templates()
+_REACH = max(length for _, _, length in TEMPLATES)
+
+
+def matches(words: list[str], notice: frozenset[str], length: int) -> Iterator[tuple[int, int]]:
+    """First and last word of each best window that has at least ``MATCH`` of a notice's words, its naming words all among them."""
+    names = notice & NAMES
+    if not names <= set(words):
+        return
+    places = [k for k, word in enumerate(words) if word in notice]
+    counts: dict[str, int] = {}
+    first, best = 0, None
+    for last, place in enumerate(places):
+        counts[words[place]] = counts.get(words[place], 0) + 1
+        while place - places[first] >= length or counts[words[places[first]]] > 1:
+            word = words[places[first]]
+            counts[word] -= 1
+            if not counts[word]:
+                del counts[word]
+            first += 1
+        if best and places[first] > best[2]:
+            yield best[1:]
+            best = None
+        if len(counts) >= MATCH * len(notice) and names <= counts.keys() and (not best or len(counts) > best[0]):
+            best = len(counts), places[first], place
+    if best:
+        yield best[1:]
+
+
+def spdx_family(name: str) -> str:
+    """Family of an SPDX licence name; the name itself in lower case if it belongs to none of ``NOTICES``."""
+    name = name.lower().rstrip("+.")
+    if name.startswith("cc-"):
+        return "creative-commons"
+    stem = name.split("-")[0]
+    return stem if stem in NOTICES else name
+
+
+def _near_vocabulary(paragraph: str) -> Iterator[list[re.Match]]:
+    """Runs of a paragraph's words that reach as far as a notice can around words of ``VOCABULARY``."""
+    words = [m for m in _WORD.finditer(paragraph) if not m[0].isdigit()]
+    run = None
+    for k, word in enumerate(words):
+        if VOCABULARY.search(word[0]):
+            first, end = max(0, k - _REACH - AROUND), k + _REACH + AROUND + 1
+            if run and first <= run[1]:
+                run = run[0], end
+            else:
+                if run:
+                    yield words[slice(*run)]
+                run = first, end
+    if run:
+        yield words[slice(*run)]
+
+
+def notices_in(text: str, classifier: Classifier) -> list[tuple[int, int, str]]:
+    """``(start, end, family)`` of each licence notice in a text, sorted; those of one family do not overlap."""
+    found = []
+    for tag in SPDX.finditer(text):
+        found += [(tag.start(), tag.end(), spdx_family(name)) for name in SPDX_NAME.findall(tag[1])]
+    at = 0
+    for end in [*(m.start() for m in _BLANK.finditer(text)), len(text)]:
+        paragraph, begin = text[at:end], at
+        at = end
+        for run in _near_vocabulary(paragraph) if VOCABULARY.search(paragraph) else ():
+            words = [word[0].lower() for word in run]
+            for family, notice, length in TEMPLATES:
+                for first, last in matches(words, notice, length):
+                    line = paragraph.rfind("\n", 0, run[first].start()) + 1
+                    stop = paragraph.find("\n", run[last].end())
+                    stop = len(paragraph) if stop < 0 else stop
+                    low, high = first, last
+                    while low and first - low < AROUND and run[low - 1].start() >= line:
+                        low -= 1
+                    while high + 1 < len(run) and high - last < AROUND and run[high + 1].end() <= stop:
+                        high += 1
+                    passage = words[low:high + 1]
+                    chances = classifier.chances(n_grams(passage))
+                    if FAMILIES[int(chances.argmax())] == family and chances.max() >= CHANCE and any(map(VOCABULARY.search, passage)):
+                        whole_start = not low or run[low - 1].start() < line
+                        whole_end = high + 1 == len(run) or run[high + 1].start() >= stop
+                        found.append((begin + (line if whole_start else run[low].start()),
+                                      begin + (stop if whole_end else run[high].end()), family))
+    kept: dict[str, list[tuple[int, int, str]]] = {}
+    for start, end, family in sorted(found):
+        own = kept.setdefault(family, [])
+        if own and start < own[-1][1]:
+            start, end = own[-1][0], max(end, own.pop()[1])
+        own.append((start, end, family))
+    return sorted(span for own in kept.values() for span in own)
 
 
 def find_licences(docs: DataFrame, most: int = FIT_ROWS) -> DataFrame:
     """``doc_id, families, notices`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``notices`` lists ``family:start:end`` of each paragraph (line) that is a
-    licence notice, in code points, end exclusive, and ``families`` the
-    distinct families in order of name; both are comma-joined and empty
-    without a notice or for a NULL text. The classifier is fitted on the
+    ``notices`` lists ``family:start:end`` of each licence notice, in code
+    points, end exclusive, and ``families`` the distinct families in order of
+    name; both are comma-joined and empty without a notice or for a NULL text.
+    A notice takes whole lines, but of long lines only the words around it. The classifier is fitted on the
     driver with the first line of at most ``most`` documents, those of lowest
     hash of the id, as further unknown examples. Only documents of low hash,
     about four for each one wanted, are looked at, so that all tasks together
@@ -163,16 +292,8 @@ def find_licences(docs: DataFrame, most: int = FIT_ROWS) -> DataFrame:
 
     def scan(rows: Iterator[tuple]) -> Iterable[tuple]:
         for doc_id, text in rows:
-            found, at = [], 0
-            for line in (text or "").split("\n") if VOCABULARY.search(text or "") else ():
-                if VOCABULARY.search(line):
-                    words = words_of(line)
-                    chances = classifier.chances(n_grams(words))
-                    family = FAMILIES[int(chances.argmax())]
-                    if family != "unknown" and chances.max() >= CHANCE and notice_match(words, family) >= MATCH:
-                        found.append((family, at, at + len(line)))
-                at += len(line) + 1
-            yield (doc_id, ",".join(sorted({family for family, _, _ in found})),
-                   ",".join(f"{family}:{start}:{end}" for family, start, end in found))
+            found = notices_in(text, classifier) if VOCABULARY.search(text or "") else []
+            yield (doc_id, ",".join(sorted({family for _, _, family in found})),
+                   ",".join(f"{family}:{start}:{end}" for start, end, family in found))
 
     return map_rows(docs.select("doc_id", "text"), scan, {"doc_id": "long", "families": "string", "notices": "string"})
