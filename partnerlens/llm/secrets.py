@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary writes language in few tokens and random strings in
 many. A long unbroken string with few characters per token is therefore
-random, unless it is a known kind of digest or identifier.
+random, unless it is a known kind of digest or identifier. Readable words joined
+to a random string by separators do not hide it: its own pieces are judged too.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ ASSIGNED = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Digests of 128 to 512 bits, UUIDs, and names or numbers joined by separators.
-KNOWN = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[+/_=-]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?")
+#: Digests of 128 to 512 bits, and UUIDs.
+IDENTIFIER = re.compile(
+    r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{96}|[0-9a-fA-F]{64}|[0-9a-fA-F]{56}|[0-9a-fA-F]{40}|[0-9a-fA-F]{32})(?![A-Za-z0-9])")
+#: A name or number. Letters as long as a random string are none: their tokens decide.
+PLAIN = re.compile(r"[A-Z]?[a-z]{1,19}|[A-Z]{1,19}|[0-9]+")
+PIECE = re.compile(r"[A-Za-z0-9]+")
+RANDOM_LENGTH = 20
 ASSIGNED_LENGTH = 6
 ACCESS_LENGTH = 20
 #: Random letters and digits have about 1.5 characters a token, language over 2.5.
@@ -42,11 +46,54 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=read_ranks(ranks), special_tokens={})
 
 
+def _tokens(text: str, encoding: tiktoken.Encoding) -> int:
+    """Tokens of a string; capitals alone count as lower case, in which language is as short as elsewhere."""
+    return len(encoding.encode_ordinary(text.lower() if text.isupper() and text.isalpha() else text))
+
+
+def random_parts(text: str, start: int, end: int, encoding: tiktoken.Encoding, ratio: float) -> list[tuple[int, int]]:
+    """Start and end of each random string in ``text[start:end]``, a run of pieces joined by separators.
+
+    The whole run is random if it has few characters a token. Otherwise it is
+    cut into the stretches of pieces with the most tokens beyond what language
+    needs, which leaves readable words out, and each long stretch is judged.
+    """
+    if end - start < RANDOM_LENGTH:
+        return []
+    pieces = [(m.start(), m.end(), bool(PLAIN.fullmatch(m[0]))) for m in PIECE.finditer(text, start, end)]
+    if all(plain for _, _, plain in pieces):
+        return []
+    if end - start < ratio * _tokens(text[start:end], encoding):
+        return [(start, end)]
+    done: list[tuple[int, int]] = []
+    # Excess before and after each open stretch, its start and its end.
+    held: list[tuple[float, float, int, int]] = []
+    after = 0.0
+    for first, last, plain in pieces:
+        excess = ratio * _tokens(text[first:last], encoding) - (last - first)
+        before, after = after, after + (min(excess, 0.0) if plain else excess)
+        if after <= before:
+            continue
+        while True:
+            lower = next((k for k in range(len(held) - 1, -1, -1) if held[k][0] < before), None)
+            if lower is None:
+                done += [(a, b) for _, _, a, b in held]
+                held = []
+            elif held[lower][1] < after:
+                before, first = held[lower][0], held[lower][2]
+                del held[lower:]
+                continue
+            held.append((before, after, first, last))
+            break
+    return [(a, b) for a, b in done + [(a, b) for _, _, a, b in held]
+            if b - a >= RANDOM_LENGTH and b - a < ratio * _tokens(text[a:b], encoding)]
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding, ratio: float = CHARACTERS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of each secret, sorted; ``kind`` indexes ``KINDS``.
 
     Assigned values, access keys and hex strings are found on their own, so
-    they may overlap. A random string is added where none of them stands.
+    they may overlap. Random strings are looked for in what they leave.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= ACCESS_LENGTH]
@@ -54,12 +101,15 @@ def secret_spans(text: str, encoding: tiktoken.Encoding, ratio: float = CHARACTE
     known = sorted(found)
     at = reach = 0
     for m in CANDIDATE.finditer(text):
+        taken = [(i.start(), i.end()) for i in IDENTIFIER.finditer(text, m.start(), m.end())]
         while at < len(known) and known[at][0] < m.end():
-            reach = max(reach, known[at][2])
+            taken.append((known[at][0], known[at][2]))
             at += 1
-        if reach <= m.start() and not KNOWN.fullmatch(m[0]):
-            if len(m[0]) < ratio * len(encoding.encode_ordinary(m[0])):
-                found.append((m.start(), 3, m.end()))
+        start = max(m.start(), reach)
+        for a, b in [*sorted(taken), (m.end(), m.end())]:
+            found += [(x, 3, y) for x, y in random_parts(text, start, min(a, m.end()), encoding, ratio)]
+            start = max(start, b)
+        reach = max(reach, start)
     return sorted(found)
 
 
