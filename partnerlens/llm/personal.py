@@ -25,8 +25,8 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Codes such as account, passport or customer numbers.
 IDENTIFIER = r"(?<![0-9A-Za-z])[A-Z]{0,4}+-?[0-9][0-9A-Z/-]{5,30}+(?![0-9A-Za-z])"
-#: The two words before an identifier.
-CONTEXT = r"(\p{L}+[^\p{L}\n]+\p{L}+)[^\p{L}\n]*$"
+#: The two words before an identifier, or the only one with the line break before it.
+CONTEXT = r"((?:\p{L}+[^\p{L}\n]+|\n[^\p{L}\n]*)\p{L}+)[^\p{L}\n]*$"
 CONTEXT_CHARS = 60
 ROUNDS = 3
 #: Least seeds behind a pattern, and least score of a pattern's find.
@@ -36,17 +36,22 @@ _SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Start, end, value and context of each match of a pattern, leftmost first and not overlapping."""
+    """Start, end, value and context of each match of a pattern, leftmost first and not overlapping.
+
+    A context is two words joined by a space, or a space and the first word of a line.
+    """
 
     def placed(values: Column, gaps: Column) -> Column:
         def add(state: Column, i: Column) -> Column:
             start = state["at"] + F.char_length(gaps[i])
             end = start + F.char_length(values[i])
-            context = F.lower(F.regexp_extract(F.right(gaps[i], F.lit(CONTEXT_CHARS)), CONTEXT, 1))
+            before = F.right(F.concat(state["before"], gaps[i]), F.lit(CONTEXT_CHARS))
+            context = F.lower(F.regexp_replace(F.regexp_extract(before, CONTEXT, 1), r"[^\p{L}]+", " "))
             span = F.struct(start.alias("start"), end.alias("end"), values[i].alias("value"), context.alias("context"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            return F.struct(end.alias("at"), F.concat(before, values[i]).alias("before"),
+                            F.concat(state["spans"], F.array(span)).alias("spans"))
 
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+        first = F.struct(F.lit(0).alias("at"), F.lit("\n").alias("before"), F.array().cast(_SPANS).alias("spans"))
         return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), first, add, lambda state: state["spans"])
 
     return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.when(
@@ -100,9 +105,9 @@ def _pattern_finds(found: DataFrame) -> DataFrame:
     """``doc_id, more``: identifiers that confident patterns lead to. ``found`` has known spans and other codes."""
     known = found.select("doc_id", F.explode("known").alias("span"), F.lit(1.0).alias("seed"))
     other = found.select("doc_id", F.explode("codes").alias("span"), F.lit(0.0).alias("seed"))
-    mentions = checkpointed(known.unionByName(other).where("span.context != ''").select(
+    mentions = checkpointed(known.unionByName(other).select(
         "doc_id", "span", F.col("span.context").alias("pattern"), F.col("span.value").alias("instance"), "seed"))
-    links = mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    links = mentions.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     scores = links.groupBy("instance").agg(F.max("seed").alias("score"))
     for _ in range(ROUNDS):
         patterns = links.join(scores, "instance").groupBy("pattern").agg(
