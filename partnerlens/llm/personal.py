@@ -23,8 +23,12 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Codes such as account, passport or customer numbers.
-IDENTIFIER = r"(?<![0-9A-Za-z])[A-Z]{0,4}+-?[0-9][0-9A-Z/-]{5,30}+(?![0-9A-Za-z])"
+#: Account numbers in groups of four, national phone numbers and other grouped digits, and codes such as passport numbers.
+IDENTIFIER = (
+    r"(?<![0-9A-Za-z])(?:[A-Z]{2}[0-9]{2}(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?(?![0-9A-Za-z])"
+    r"|(?=(?:[ ./()-]{0,2}+[0-9]){6})(?:(?:\([0-9]{2,5}+\) ?|0[0-9]{1,4}+[ ./-])[0-9]{2,8}+(?:[ ./-][0-9]{2,8}+){0,4}+"
+    r"|[0-9]{1,5}+(?<mark>[ ./-])[0-9]{1,5}+(?:\k<mark>[0-9]{1,5}+){0,6}+)(?![0-9A-Za-z]|[/-][0-9A-Za-z]|\.[0-9])"
+    r"|[A-Za-z]{0,4}+-?[0-9][0-9A-Za-z/-]{5,30}+(?![0-9A-Za-z]))")
 #: The two words before an identifier, or the only one with the line break before it.
 CONTEXT = r"((?:\p{L}+[^\p{L}\n]+|\n[^\p{L}\n]*)\p{L}+)[^\p{L}\n]*$"
 CONTEXT_CHARS = 60
@@ -135,7 +139,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = text.select("doc_id", "text", known_spans(F.col("text")).alias("known"))
-    codes = F.filter(_of_kind(4, F.col("text"), "[0-9]{3}", IDENTIFIER, lambda value: F.lit(True)),
+    codes = F.filter(_of_kind(4, F.col("text"), "[0-9]", IDENTIFIER, lambda value: F.lit(True)),
                      lambda code: ~F.exists("known", lambda span: (span["start"] < code["end"]) & (code["start"] < span["end"])))
     found = checkpointed(base.select("doc_id", "known", codes.alias("codes")))
     joined = found.join(_pattern_finds(found), "doc_id", "left")
