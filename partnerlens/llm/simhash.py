@@ -138,6 +138,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
 
 
 def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller ``doc_id``; rows without an id stay."""
-    copies = near_duplicates(docs, words, radius).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near duplicates, that of the smallest ``doc_id``; rows without an id come last.
+
+    Rows are told apart by a number of their own, so ids may repeat or be NULL.
+    """
+    numbered = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), words, radius)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))
+    kept = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        numbered.select("_row", F.col("doc_id").alias("id")), "_row").groupBy("component_id").agg(first.alias("first"))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
