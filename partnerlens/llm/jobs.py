@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlens.llm import byte_pairs, licences, neighbours, packing, personal, quality, secrets, simhash, token_files
+from partnerlens.llm import (byte_pairs, licences, neighbours, packing, personal, quality, repeated_passages, secrets, simhash,
+                             token_files)
 from partnerlens.session import fresh_folder
 
 
@@ -78,3 +79,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence notices and their families."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many of them lie in passages that occur elsewhere, and a digest of the others."""
+    found = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
