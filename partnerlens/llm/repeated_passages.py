@@ -187,20 +187,33 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         suffixes, "subtree long, text_id long, start int, suffixes int, repeated boolean, labels binary")
     found = subtrees.repartition("subtree").sortWithinPartitions("subtree").mapInArrow(
         deep_nodes, "text_id long, start int, suffixes int")
-    passages = found.groupBy("text_id").agg(F.collect_set(F.struct("start", "suffixes")).alias("passages"))
+    starts = found.groupBy("text_id").agg(F.collect_set(F.struct("start", "suffixes")).alias("found"))
+
+    def joined(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for text_id, stretches in rows:
+            ends: list[list[int]] = []
+            for start, suffixes in sorted(tuple(stretch.values()) for stretch in stretches):
+                end = start + suffixes + window - 1
+                if ends and start <= ends[-1][1]:
+                    ends[-1][1] = max(end, ends[-1][1])
+                else:
+                    ends.append([start, end])
+            yield text_id, [place for passage in ends for place in passage]
+
+    passages = map_rows(starts, joined, {"text_id": "long", "passages": "array<long>"})
     parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    joined = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(
+    marked = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(
         passages.withColumn("part", parts), ["text_id", "part"], "left")
 
     def remaining(rows: Iterator[tuple]) -> Iterable[tuple]:
-        for doc_id, text, repeats in rows:
+        for doc_id, text, places in rows:
             words = text.encode().split()
-            kept = bytearray(b"\1") * len(words)
-            for repeat in repeats or ():
-                end = repeat["start"] + repeat["suffixes"] + window - 1
-                kept[repeat["start"]:end] = bytes(end - repeat["start"])
-            left = [word for word, keep in zip(words, kept) if keep] if repeats else words
+            left, at = [], 0
+            for start, end in zip(places[::2], places[1::2]) if places else ():
+                left += words[at:start]
+                at = end
+            left += words[at:]
             yield doc_id, len(words), len(words) - len(left), b" ".join(left).decode()
 
-    return map_rows(joined.select("doc_id", "text", "passages"), remaining,
+    return map_rows(marked.select("doc_id", "text", "passages"), remaining,
                     {"doc_id": "long", "n_words": "long", "n_removed": "long", "text": "string"})
