@@ -100,8 +100,11 @@ def local_suffixes(texts: dict[int, list[bytes]], copied: set[int], window: int
     labels = whole[kept].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :LABEL_BYTES]
     ends = np.append(0, np.cumsum(np.where(first[starts], lengths, 0) * LABEL_BYTES)).astype(np.int32)
     begins = np.append(0, np.cumsum(sizes))[text[starts]]
+    ids = np.array([*texts], np.int64)[text[starts]]
+    # Mere reports go anywhere, not all to the subtree of a common passage.
+    subtree = np.where(first[starts], grams[lowest[starts]], _hashed(ids.view(np.uint64), place[starts].astype(np.uint64)))
     return pa.record_batch([
-        pa.array(grams[lowest[starts]].view(np.int64)), pa.array(np.array([*texts], np.int64)[text[starts]]),
+        pa.array(subtree.view(np.int64)), pa.array(ids),
         pa.array((place[starts] - begins).astype(np.int32)), pa.array(lengths.astype(np.int32)),
         pa.array(repeated[starts]),
         pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(labels.tobytes())]),
