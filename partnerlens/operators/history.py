@@ -1,10 +1,15 @@
-"""Dated history of store names and cities, as the orders recorded them."""
+"""Dated history of store names and cities, as the orders recorded them, and quality under each name."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partnerlens.functions.measures import count_where, ratio, weighted_sums
+from partnerlens.functions.predicates import counted_rating, has_comment
+from partnerlens.operators.kpis import QUALITY_MEASURES, quality_rates
+from partnerlens.sources.tables import Tables
+
 
 def store_names(orders: DataFrame) -> DataFrame:
     """One row per store and unbroken run of order dates with one name and city.
@@ -38,3 +43,32 @@ def store_names(orders: DataFrame) -> DataFrame:
         "store_id", "store_name", "city", F.col("order_date").alias("valid_from"),
         F.date_sub(F.lead("order_date").over(by_date), 1).alias("valid_to"),
     )
+
+
+def quality_by_name(tables: Tables) -> DataFrame:
+    """Ratings and weekly quality of every store under each name and city it traded under.
+
+    A review or metrics row belongs to the name valid on its day; rows from
+    before a store's first name, without a date or of unknown stores belong to
+    none. Both tables are first summed per store and day. Names and days are
+    then put in one order per store, in which each day takes the last name
+    before it, so days and names are never paired.
+    """
+    reviews = tables.reviews.where(counted_rating()).groupBy("store_id", F.col("created_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews_count"), count_where(has_comment()).alias("comments_count"),
+        F.sum("rating").alias("_rating_sum"), F.count("rating").alias("_rating_n"))
+    metrics = tables.store_metrics.groupBy("store_id", F.to_date("metric_ts").alias("day")).agg(
+        *[c for m in QUALITY_MEASURES for c in weighted_sums(f"{m}_value", f"{m}_weight", m)])
+    names = store_names(tables.delivery_orders).select(
+        "store_id", F.col("valid_from").alias("day"), F.struct("store_name", "city", "valid_from", "valid_to").alias("name"))
+    days = names.unionByName(reviews, allowMissingColumns=True).unionByName(metrics, allowMissingColumns=True)
+    so_far = Window.partitionBy("store_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [F.sum(c).alias(c) for c in days.columns if c not in ("store_id", "day", "name")]
+    found = days.where("day is not null and store_id is not null").withColumn("name", F.last("name", ignorenulls=True).over(so_far)).where(
+        F.col("name").isNotNull()).groupBy("store_id", "name").agg(*sums)
+    none = F.lit(0).cast("bigint")
+    return found.select(
+        "store_id", "name.*", F.coalesce("reviews_count", none).alias("reviews_count"),
+        F.coalesce("comments_count", none).alias("comments_count"),
+        ratio(F.col("_rating_sum"), F.col("_rating_n")).alias("avg_review_rating"),
+        *quality_rates(("availability", "acceptance", "rating")))

@@ -21,7 +21,7 @@ with built-in expressions only. Periods without qualifying rows are absent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens.functions import calendar as cal
@@ -159,18 +159,17 @@ def operational(
         F.sum("cm_sum").alias("cm_sum"),
         F.sum("cm_n").alias("cm_n"),
     )
-    return scope.output(
-        f,
-        [
-            _period(grain),
-            "delivered_orders",
-            "active_stores",
-            *[rate_pct(F.col(name), F.col("delivered_orders")).alias(name) for name in FLAGS],
-            ratio(F.col("dm_sum"), F.col("dm_n")).alias("avg_delivery_minutes"),
-            ratio(F.col("cm_sum"), F.col("cm_n")).alias("avg_courier_delivery_min"),
-        ],
-        order=["period"],
-    )
+    return scope.output(f, [_period(grain), "delivered_orders", *operational_columns()], order=["period"])
+
+
+def operational_columns() -> list[Column]:
+    """Output columns of the operational KPIs after the number of delivered orders."""
+    return [
+        "active_stores",
+        *[rate_pct(F.col(name), F.col("delivered_orders")).alias(name) for name in FLAGS],
+        ratio(F.col("dm_sum"), F.col("dm_n")).alias("avg_delivery_minutes"),
+        ratio(F.col("cm_sum"), F.col("cm_n")).alias("avg_courier_delivery_min"),
+    ]
 
 
 # --- failed orders ------------------------------------------------------------
@@ -280,17 +279,17 @@ def campaigns(
         sum_across(MERCHANT_SPEND_COLUMNS).alias("_merchant"),
         count_where(F.col("incentive_local") > 0).alias("campaign_orders"),
     )
-    return scope.output(
-        f,
-        [
-            _period(grain),
-            as_double(F.col("_discount")).alias("campaigns_discount_local"),
-            as_double(F.col("_platform")).alias("platform_spend_eur"),
-            as_double(F.col("_merchant")).alias("merchant_spend_eur"),
-            "campaign_orders",
-        ],
-        order=["period"],
-    )
+    return scope.output(f, [_period(grain), *campaign_columns()], order=["period"])
+
+
+def campaign_columns() -> list[Column]:
+    """Output columns of the campaign KPIs from their sums."""
+    return [
+        as_double(F.col("_discount")).alias("campaigns_discount_local"),
+        as_double(F.col("_platform")).alias("platform_spend_eur"),
+        as_double(F.col("_merchant")).alias("merchant_spend_eur"),
+        "campaign_orders",
+    ]
 
 
 # --- quality ------------------------------------------------------------------

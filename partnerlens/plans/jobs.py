@@ -13,13 +13,15 @@ a target folder; by default a new folder under the session's shared
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partnerlens.functions.calendar import Grain, Span, span_bounds
-from partnerlens.operators import audit, customers, history, kpis, scorecard, stores
+from partnerlens.functions.calendar import Grain, Span, period_label, span_bounds
+from partnerlens.operators import (audit, benchmarks, customers, delivery_times, history, kpis, quarantine, rollup, scorecard,
+                                   spellings, store_trends, stores)
 from partnerlens.operators.windows import report_windows as _report_windows
 from partnerlens.plans import report as _report
 from partnerlens.plans.scope import AllPartners, Partner, Requests
@@ -229,6 +231,61 @@ def customer_retention_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
     return customers.retention(_t(spark, folder), _all(run))
 
 
+def delivery_time_percentiles_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    """Median and 95th-percentile delivery and courier times of every partner and week."""
+    return delivery_times.delivery_times(_t(spark, folder), _all(run))
+
+
+def customer_lifetime_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    """How long new customers keep ordering from each partner."""
+    return customers.lifetimes(_t(spark, folder), _all(run))
+
+
+def customer_reach_all_partners(spark, folder, run: Partner = DEFAULT_RUN, target: str | None = None):
+    """Exact customers of every partner over any run of weeks.
+
+    They are read from a table at ``target`` that answers the same for any
+    choice of weeks, without the orders (``customers.reached``).
+    """
+    target = target or fresh_folder(spark, "customer_weeks")
+    sets = customers.week_sets(_t(spark, folder), _all(run))
+    sets.write.mode("overwrite").parquet(target)
+    first, last = span_bounds(Span.WEEK_HISTORY, run.data_start, run.as_of)
+    runs = customers.reach_of_runs(spark.read.schema(sets.schema).parquet(target), first, last - timedelta(days=6))
+    return runs.select("country", "partner", *[period_label(F.col(c), Grain.WEEK).alias(c) for c in ("first_week", "last_week")],
+                       "customers")
+
+
+def partner_customer_overlap(spark, folder, run: Partner = DEFAULT_RUN):
+    """How many of a partner's customers also order from each other partner of its country."""
+    return customers.overlap(_t(spark, folder), _all(run))
+
+
+def partner_benchmarks_monthly(spark, folder, run: Partner = DEFAULT_RUN):
+    """Where each partner stands among all partners of its country, measure by measure."""
+    return benchmarks.partner_benchmarks(_t(spark, folder), _all(run))
+
+
+def campaign_effect_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
+    """Whether stores sell more in the week after a campaign than like stores without one."""
+    return store_trends.campaign_effect(_t(spark, folder), _all(run))
+
+
+def order_drilldown_monthly(spark, folder, run: Partner = DEFAULT_RUN):
+    """All monthly order measures for every country, partner, city and store in one table."""
+    return rollup.drilldown(_t(spark, folder), _all(run))
+
+
+def store_sales_shifts(spark, folder, run: Partner = DEFAULT_RUN):
+    """Weeks in which a store's sales moved to a lasting higher or lower level."""
+    return store_trends.sales_shifts(_t(spark, folder), _all(run))
+
+
+def store_failure_causes(spark, folder, run: Partner = DEFAULT_RUN):
+    """The reasons that dominate each store's failed orders."""
+    return store_trends.failure_causes(_t(spark, folder), _all(run))
+
+
 def weekly_report_all_partners(spark, folder, run: Partner = DEFAULT_RUN):
     """The weekly KPI series of every partner as flat rows."""
     return _report.weekly_sections(_t(spark, folder), _all(run))
@@ -282,11 +339,26 @@ def store_name_history(spark, folder):
     return history.store_names(_t(spark, folder).delivery_orders)
 
 
+def store_quality_by_name(spark, folder):
+    """Ratings and service quality of every store under each name it traded under."""
+    return history.quality_by_name(_t(spark, folder))
+
+
+def store_name_spellings(spark, folder):
+    """Store names entered under several spellings, with one proposed for each."""
+    return spellings.name_spellings(_t(spark, folder).stores)
+
+
 def report_input_audit(spark, folder):
     """Input rows that a report would drop, double or misplace, by table and check."""
     return audit.input_audit(_t(spark, folder))
 
 
+def report_input_quarantine(spark, folder, target: str | None = None):
+    """Write usable and rejected rows of the fact tables apart; return the rejected ones with the reason."""
+    return quarantine.quarantine(_t(spark, folder), target or fresh_folder(spark, "quarantine"))
+
+
 # --- outputs ----------------------------------------------------------------------
 
 SCORECARD_SCHEMA = T.StructType([

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.calendar import Grain
-from partnerlens.operators import kpis, stores
+from partnerlens.operators import kpis, rollup, stores
 from partnerlens.operators.scorecard import SCORECARD_COLUMNS, scorecard_frame, scorecard_order
 from partnerlens.plans.scope import Scope
 from partnerlens.session import stored_copy
@@ -187,12 +187,38 @@ def report_sections(tables: Tables, scope: Scope) -> DataFrame:
 
 
 def weekly_sections(tables: Tables, scope: Scope) -> DataFrame:
-    """The weekly KPI series of each run as flat rows: its keys, ``section`` and the section's columns."""
+    """The weekly KPI series of each run as flat rows: its keys, ``section`` and the section's columns.
+
+    The series of orders share one grouping of the orders; failure reasons
+    read the undelivered ones again, to join them by id.
+    """
     s = scope.keyed()
-    return _stacked([
+    week, placed = Grain.WEEK, F.lit(True)
+    done = F.col("orders") > 0
+    shared = {
+        "financial": (done, kpis.financial_columns(week)),
+        "operational": (done, [kpis.financial_columns(week)[0], "delivered_orders", *kpis.operational_columns()]),
+        "failed_orders": (placed, kpis.failed_orders_columns(week)),
+        "campaigns": (done, [kpis.financial_columns(week)[0], *kpis.campaign_columns()]),
+    }
+    totals = rollup.order_measures(tables, s, week)
+    types = {name: totals.select(*columns).schema for name, (_, columns) in shared.items()}
+    every = {field.name: field.dataType for schema in types.values() for field in schema}
+    rows = totals.select(*s.keys, *[F.when(holds, F.struct(*columns)).alias(name) for name, (holds, columns) in shared.items()])
+    sections = F.array(*[F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("section"), *[
+        (F.col(name)[c] if c in types[name].names else F.lit(None).cast(kind)).alias(c) for c, kind in every.items()]))
+        for name in shared])
+    others = {
+        "failed_reasons": kpis.failed_reasons(tables, s, week),
+        "acceptance_availability": kpis.quality(tables, s, Grain.DAY),
+    }
+    stacked = _stacked([rows.select(*s.keys, F.inline(F.array_compact(sections))), *[
         df.select(*s.keys, F.lit(name).alias("section"), *[c for c in df.columns if c not in s.keys])
-        for name, df in _series(tables, s, Grain.WEEK).items()
-    ])
+        for name, df in others.items()]])
+    reasons = ["reason", "actor_type", "cnt"]
+    place = stacked.columns.index("campaigns_discount_local")
+    rest = [c for c in stacked.columns if c not in reasons]
+    return stacked.select(*rest[:place], *reasons, *rest[place:])
 
 
 def report_payload(report: DataFrame, keys: tuple[str, ...] = ("country", "partner_name")) -> DataFrame:

@@ -25,8 +25,6 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
         return v
     if hasattr(v, "isoformat"):
         return v.isoformat() if not isinstance(v, pd.Timestamp) else v.to_pydatetime().isoformat()
@@ -63,7 +61,7 @@ def _close(a, b) -> bool:
             fa, fb = float(a), float(b)
         except (TypeError, ValueError):
             return False
-        return math.isclose(fa, fb, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(fa, fb, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(fa) and math.isnan(fb)
     return a == b
 
 

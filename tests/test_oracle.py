@@ -18,47 +18,17 @@ CASES = {
     "load_order_resolutions": "load_order_resolutions",
     "load_store_metrics": "load_store_metrics",
     "load_reviews": "load_reviews",
-    "operational_monthly": "operational_monthly",
-    "operational_weekly": "operational_weekly",
-    "failed_orders_monthly": "failed_orders_monthly",
-    "failed_orders_weekly": "failed_orders_weekly",
-    "failed_reasons_monthly": "failed_reasons_monthly",
-    "failed_reasons_weekly": "failed_reasons_weekly",
-    "quality_current": "quality_current",
-    "quality_monthly": "quality_monthly",
-    "quality_weekly": "quality_weekly",
-    "top_stores": "top_stores",
-    "network_stores": "network_stores",
-    "network_store_count": "network_store_count",
-    "store_sales_weekly": "store_sales_weekly",
-    "store_quality_weekly": "store_quality_weekly",
-    "store_ratings_weekly": "store_ratings_weekly",
-    "customer_reviews": "customer_reviews",
-    "store_sales_enriched": "store_sales_enriched",
-    "zero_order_stores": "zero_order_stores",
-    "store_scorecard": "store_scorecard",
     "report_windows": "report_windows",
     "export_ready": "export_ready",
-    "scorecard_export": "store_scorecard",
-    "store_scorecard_refresh": "store_scorecard",
-    "operational_monthly_all_partners": "operational_monthly_all_partners",
-    "failed_orders_monthly_all_partners": "failed_orders_monthly_all_partners",
-    "failed_reasons_monthly_all_partners": "failed_reasons_monthly_all_partners",
-    "quality_monthly_all_partners": "quality_monthly_all_partners",
-    "top_stores_all_partners": "top_stores_all_partners",
-    "network_store_count_all_partners": "network_store_count_all_partners",
-    "store_scorecard_all_partners": "store_scorecard_all_partners",
-    "customer_reviews_all_partners": "customer_reviews_all_partners",
-    "store_scorecard_by_request": "store_scorecard_by_request",
-    "failed_orders_weekly_history": "failed_orders_weekly_history",
-    "store_scorecard_history": "store_scorecard_history",
-    "operational_weekly_history": "operational_weekly_history",
-    "quality_current_all_partners": "quality_current_all_partners",
     "customer_retention_all_partners": "customer_retention_all_partners",
     "store_name_history": "store_name_history",
     "report_input_audit": "report_input_audit",
     "order_history_refresh": "load_delivery_orders",
-    "store_scorecard_refresh_all_partners": "store_scorecard_all_partners",
+    "customer_reach_all_partners": "customer_reach_all_partners",
+    "customer_lifetime_all_partners": "customer_lifetime_all_partners",
+    "partner_customer_overlap": "partner_customer_overlap",
+    "campaign_effect_all_partners": "campaign_effect_all_partners",
+    "store_failure_causes": "store_failure_causes",
 }
 
 
