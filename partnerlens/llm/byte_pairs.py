@@ -6,6 +6,12 @@ merge table and contracts the leftmost pair of lowest rank until no pair is
 left. Decoding joins ids with the vocabulary and aggregates the bytes in
 order. Spark partitions the documents; a task encodes each distinct word of
 its texts once.
+
+Ids are a word's encoding exactly if every two neighbours among them are the
+encoding of their own bytes. So a long word, as scripts without spaces have
+them, is encoded in windows, and each seam between two is encoded again from
+some tokens before it to some after it, until the outermost tokens come out as
+they were.
 """
 
 from __future__ import annotations
@@ -27,12 +33,14 @@ from partnerlens.llm.vocabulary import WORDS, read_ranks
 GROUP_BYTES = 4 << 20
 #: Ids that one decoding query joins.
 DECODED_IDS = 1 << 19
-#: Longer words contract every occurrence of a pair at once.
-SHORT_WORD = 64
-#: Above every id and, in SHORT_MERGES, every position.
+#: Bytes of a longer word that are encoded at a time.
+WINDOW = 128
+#: Tokens on each side of a seam that are encoded again at first.
+SEAM_TOKENS = 4
+#: Above every id and, in MERGES, every position.
 ID_LIMIT = 1 << 20
 
-SHORT_MERGES = f"""
+MERGES = f"""
 with recursive step(word, ids) using key (word) as (
     select word, ids from bytes
     union
@@ -52,8 +60,10 @@ with recursive step(word, ids) using key (word) as (
 select word, ids from step order by word
 """
 
-# A pair that overlaps the one before it, as in a run of one letter, waits for the next step.
-LONG_MERGES = f"""
+# For words that repeat themselves so closely that windows never fall into step: such words have few different pairs, so
+# every occurrence of the lowest one is contracted in one step, from the left. A pair that overlaps the one before it, as
+# in a run of one letter, waits for the next step.
+REPEATED_MERGES = f"""
 with recursive step(word, place, id) using key (word, place) as (
     select word, generate_subscripts(ids, 1), unnest(ids) from bytes
     union all
@@ -92,6 +102,7 @@ class BytePairs:
     def __init__(self, path: str):
         ranks = read_ranks(path)
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.words = regex.compile(WORDS)
         self.known: dict[str, bytes] = {}
         splits = [(ranks[token[:k]] * ID_LIMIT + ranks[token[k:]], rank)
@@ -114,25 +125,61 @@ class BytePairs:
         finally:
             self.database.unregister(name)
 
-    def _merged(self, words: list[str], sql: str) -> Iterator[tuple[str, bytes]]:
+    def _merged(self, words: list[bytes], sql: str = MERGES) -> list[np.ndarray]:
+        """Ids of each word."""
         if not words:
-            return
-        encoded = [word.encode() for word in words]
-        starts = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
-        bytes_ids = pa.array(self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)])
+            return []
+        starts = np.cumsum([0, *map(len, words)]).astype(np.int32)
+        bytes_ids = pa.array(self.byte_ids[np.frombuffer(b"".join(words), np.uint8)])
         found = self._query(sql, "bytes", word=pa.array(np.arange(len(words), dtype=np.int32)),
                             ids=pa.ListArray.from_arrays(pa.array(starts), bytes_ids))
         ids = found["ids"].combine_chunks()
-        flat, ends = ids.flatten().to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()
-        for k, word in enumerate(words):
-            yield word, flat[ends[k]:ends[k + 1]].tobytes()
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    def _encoded(self, words: list[bytes]) -> Iterator[np.ndarray]:
+        """Ids of each word, long ones from windows."""
+        windows = [[word[at:at + WINDOW] for at in range(0, len(word), WINDOW)] for word in words]
+        parts = iter(self._merged([window for own in windows for window in own]))
+        encoded = [[next(parts) for _ in own] for own in windows]
+        # Per seam: tokens taken from the window before it, their new ids with those after it, tokens taken from that window.
+        seams: dict[tuple[int, int], tuple[int, np.ndarray, int]] = {}
+        wanted = [(k, i) for k, own in enumerate(encoded) for i in range(len(own) - 1)]
+        reach, whole = SEAM_TOKENS, set()
+        while wanted:
+            sides = []
+            for k, i in wanted:
+                left, right = encoded[k][i], encoded[k][i + 1]
+                first, last = i == 0, i + 2 == len(encoded[k])
+                # A window between two seams gives each at most half of its tokens.
+                if not first and 2 * reach > len(left) or not last and 2 * reach > len(right):
+                    whole.add(k)
+                sides.append((left[-reach:], right[:reach], first and reach >= len(left), last and reach >= len(right)))
+            again = self._merged([b"".join(self.tokens[t] for side in pair[:2] for t in side) for pair in sides])
+            failed = []
+            for place, (left, right, starts, ends), ids in zip(wanted, sides, again):
+                if (starts or ids[0] == left[0]) and (ends or ids[-1] == right[-1]):
+                    seams[place] = len(left), ids, len(right)
+                elif place[0] not in whole:
+                    failed.append(place)
+                else:
+                    seams.pop(place, None)
+            wanted = [place for place in failed if place[0] not in whole]
+            reach *= 2
+        for k, own in enumerate(encoded):
+            if k in whole:
+                yield self._merged([words[k]], REPEATED_MERGES)[0]
+                continue
+            ids, used = [], 0
+            for i, part in enumerate(own):
+                before, seam, after = seams.get((k, i), (0, part[:0], 0))
+                ids += part[used:len(part) - before], seam
+                used = after
+            yield np.concatenate(ids) if ids else np.empty(0, np.int32)
 
     def _learn(self, pieces: set[str]) -> None:
         split = {piece: self.words.findall(piece) for piece in pieces}
-        new = {word for words in split.values() for word in words} - self.known.keys()
-        short = [word for word in new if len(word) * 4 <= SHORT_WORD]
-        self.known.update(self._merged(short, SHORT_MERGES))
-        self.known.update(self._merged([word for word in new if len(word) * 4 > SHORT_WORD], LONG_MERGES))
+        new = [*{word for words in split.values() for word in words} - self.known.keys()]
+        self.known.update(zip(new, (ids.astype(ID_TYPE).tobytes() for ids in self._encoded([word.encode() for word in new]))))
         for piece, words in split.items():
             self.known[piece] = b"".join(map(self.known.__getitem__, words))
 
