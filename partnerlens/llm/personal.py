@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.llm.winnowing import bound
@@ -31,7 +31,8 @@ IDENTIFIER = (
     r"|[A-Za-z]{0,4}+-?[0-9][0-9A-Za-z/-]{5,30}+(?![0-9A-Za-z]))")
 #: The two words before an identifier, or the only one with the line break before it.
 CONTEXT = r"((?:\p{L}+[^\p{L}\n]+|\n[^\p{L}\n]*)\p{L}+)[^\p{L}\n]*$"
-CONTEXT_CHARS = 60
+#: Matches that one aggregation places; it copies its result for each of them, so short blocks keep long texts in linear time.
+BLOCK = 32
 ROUNDS = 3
 #: Least seeds behind a pattern, and least score of a pattern's find.
 SUPPORT = 3
@@ -42,21 +43,33 @@ _SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
 def located(text: Column, pattern: str) -> Column:
     """Start, end, value and context of each match of a pattern, leftmost first and not overlapping.
 
-    A context is two words joined by a space, or a space and the first word of a line.
+    A context is two words joined by a space, or a space and the first word of
+    a line. Both stand between the match and the third match before it.
     """
 
     def placed(values: Column, gaps: Column) -> Column:
+        def before(i: Column) -> Column:
+            near = [F.coalesce(F.get(parts, i - back), F.lit("")) for back in (2, 1) for parts in (gaps, values)]
+            return F.concat(F.when(i <= 2, "\n").otherwise(""), *near, gaps[i])
+
         def add(state: Column, i: Column) -> Column:
             start = state["at"] + F.char_length(gaps[i])
             end = start + F.char_length(values[i])
-            before = F.right(F.concat(state["before"], gaps[i]), F.lit(CONTEXT_CHARS))
-            context = F.lower(F.regexp_replace(F.regexp_extract(before, CONTEXT, 1), r"[^\p{L}]+", " "))
+            context = F.lower(F.regexp_replace(F.regexp_extract(before(i), CONTEXT, 1), r"[^\p{L}]+", " "))
             span = F.struct(start.alias("start"), end.alias("end"), values[i].alias("value"), context.alias("context"))
-            return F.struct(end.alias("at"), F.concat(before, values[i]).alias("before"),
-                            F.concat(state["spans"], F.array(span)).alias("spans"))
+            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+        def block(first: Column, at: Column) -> Column:
+            none = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
+            return F.aggregate(F.sequence(first, F.least(first + BLOCK, F.size(values)) - 1), none, add, lambda state: state["spans"])
+
+        def length(first: Column) -> Column:
+            gap, value = (F.char_length(F.array_join(F.slice(parts, first + 1, BLOCK), "")) for parts in (gaps, values))
+            return gap + value
 
-        first = F.struct(F.lit(0).alias("at"), F.lit("\n").alias("before"), F.array().cast(_SPANS).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), first, add, lambda state: state["spans"])
+        firsts = F.sequence(F.lit(0), F.size(values) - 1, F.lit(BLOCK))
+        return bound(F.transform(firsts, length), lambda lengths: F.flatten(F.transform(firsts, lambda first, k: block(
+            first, F.aggregate(F.slice(lengths, F.lit(1), k), F.lit(0), lambda total, size: total + size)))))
 
     return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.when(
         F.size(values) == 0, F.array().cast(_SPANS)).otherwise(
@@ -106,11 +119,17 @@ def known_spans(text: Column) -> Column:
 
 
 def _pattern_finds(found: DataFrame) -> DataFrame:
-    """``doc_id, more``: identifiers that confident patterns lead to. ``found`` has known spans and other codes."""
-    known = found.select("doc_id", F.explode("known").alias("span"), F.lit(1.0).alias("seed"))
-    other = found.select("doc_id", F.explode("codes").alias("span"), F.lit(0.0).alias("seed"))
-    mentions = checkpointed(known.unionByName(other).select(
-        "doc_id", "span", F.col("span.context").alias("pattern"), F.col("span.value").alias("instance"), "seed"))
+    """``row, more``: identifiers that confident patterns lead to. ``found`` has known spans and other codes."""
+    known = found.select("row", F.explode("known").alias("span"), F.lit(1.0).alias("seed"))
+    other = found.select("row", F.explode("codes").alias("span"), F.lit(0.0).alias("seed"))
+    # Codes that overlap known data are part of it.
+    rows, known_only = Window.partitionBy("row"), F.col("seed") == 1
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    ended = F.max(F.when(known_only, F.col("span.end"))).over(rows.orderBy("span.start").rangeBetween(*so_far))
+    begun = F.min(F.when(known_only, F.col("span.start"))).over(rows.orderBy(F.desc("span.start")).rangeBetween(*so_far))
+    apart = (F.coalesce(ended, F.lit(0)) <= F.col("span.start")) & (F.coalesce(begun, F.col("span.end")) >= F.col("span.end"))
+    mentions = checkpointed(known.unionByName(other).withColumn("apart", apart).where("seed = 1 or apart").select(
+        "row", "span", F.col("span.context").alias("pattern"), F.col("span.value").alias("instance"), "seed"))
     links = mentions.where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     scores = links.groupBy("instance").agg(F.max("seed").alias("score"))
     for _ in range(ROUNDS):
@@ -120,7 +139,7 @@ def _pattern_finds(found: DataFrame) -> DataFrame:
         scores = checkpointed(links.join(patterns, "pattern", "left").groupBy("instance").agg(
             F.greatest(F.max("seed"), 1 - doubt).alias("score")))
     sure = scores.where(F.col("score") >= CONFIDENCE).select("instance")
-    return mentions.where("seed = 0").join(sure, "instance").groupBy("doc_id").agg(F.collect_set("span").alias("more"))
+    return mentions.where("seed = 0").join(sure, "instance").groupBy("row").agg(F.collect_set("span").alias("more"))
 
 
 def _named(spans: Column) -> Column:
@@ -134,15 +153,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans are ``kind:start:end`` in code points, end exclusive, joined by
     commas in order of start, then kind; ``base_spans`` leaves out what only
     patterns found. A NULL or empty text has no spans. Texts are read once;
-    later rounds work on identifiers alone. Rows of equal ``doc_id`` share
-    what patterns found in any of them.
+    later rounds work on identifiers alone. Ids may repeat or be NULL.
     """
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     base = text.select("doc_id", "text", known_spans(F.col("text")).alias("known"))
-    codes = F.filter(_of_kind(4, F.col("text"), "[0-9]", IDENTIFIER, lambda value: F.lit(True)),
-                     lambda code: ~F.exists("known", lambda span: (span["start"] < code["end"]) & (code["start"] < span["end"])))
-    found = checkpointed(base.select("doc_id", "known", codes.alias("codes")))
-    joined = found.join(_pattern_finds(found), "doc_id", "left")
+    codes = _of_kind(4, F.col("text"), "[0-9]", IDENTIFIER, lambda value: F.lit(True))
+    found = checkpointed(base.select("doc_id", F.monotonically_increasing_id().alias("row"), "known", codes.alias("codes")))
+    joined = found.join(_pattern_finds(found), "row", "left")
     spans = F.when(F.col("more").isNull(), F.col("known")).otherwise(F.array_sort(F.concat("known", "more")))
     kinds = F.transform(spans, lambda span: span["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
