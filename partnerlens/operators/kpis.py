@@ -227,7 +227,7 @@ def failed_reasons(
         on="order_date", span=_span(grain, span), grain=grain,
     ).select(*scope.keys, PERIOD, "order_id")
     rows = join_small(tables.order_resolutions, orders, "order_id",
-                      small_is_bounded=_few_undelivered(tables, scope))
+                      small_is_bounded=_few_undelivered(tables, scope, _span(grain, span)))
     f = rows.groupBy(*scope.keys, PERIOD, "reason", "actor_type").agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -239,26 +239,13 @@ def failed_reasons(
     )
 
 
-def _few_undelivered(tables: Tables, scope: Scope) -> bool:
-    """Whether the scope's undelivered orders fit a broadcast in every span.
-
-    One check per tables, scope and date range: it counts the scope's
-    undelivered order rows over the union of all span windows, which bounds
-    any one section.
-    """
-    windows = [w for w in (scope.envelope(tables, s) for s in Span) if w is not None]
-    lo, hi = min((w[0] for w in windows), default=None), max((w[1] for w in windows), default=None)
-    cache, key = scope.memo(tables), ("few_undelivered", lo, hi)
-    if key not in cache:
-        if not windows:
-            cache[key] = True
-        else:
-            orders = tables.delivery_orders.where(
-                undelivered() & cal.in_span(F.col("order_date"), F.lit(lo), F.lit(hi))
-            ).select("store_id")
-            rows = orders.join(scope.stores(tables).select("store_id"), "store_id")
-            cache[key] = at_most(rows, broadcast_limit(rows))
-    return cache[key]
+def _few_undelivered(tables: Tables, scope: Scope, span: Span) -> bool:
+    """Whether the scope's undelivered orders of ``span`` fit a broadcast; only that span's orders are read."""
+    window, cache = scope.envelope(tables, span), scope.memo(tables)
+    if ("few_undelivered", window) not in cache:
+        orders = scope.attach(tables, tables.delivery_orders.where(undelivered()), on="order_date", span=span)
+        cache["few_undelivered", window] = at_most(orders, broadcast_limit(orders))
+    return cache["few_undelivered", window]
 
 
 # --- campaigns ----------------------------------------------------------------

@@ -69,7 +69,10 @@ def start_sums(rows: DataFrame, summed: Callable[[DataFrame], DataFrame], result
             summed(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012}")
         if (batch_id + 1) % MERGE_EVERY == 0 and not matching_paths(spark, f"{folder}/merged={batch_id:012}/{COMPLETE}"):
             parts = spark.read.parquet(*_current(spark, folder))
-            (added_up(parts, keys) if keys else parts).write.mode("overwrite").parquet(f"{folder}/merged={batch_id:012}")
+            sums = added_up(parts, keys) if keys else parts
+            # Sums of decimals get wider types, but all folders are read together.
+            like = [F.col(field.name).cast(field.dataType).alias(field.name) for field in parts.schema]
+            sums.select(*like).write.mode("overwrite").parquet(f"{folder}/merged={batch_id:012}")
 
     writer = rows.writeStream.foreachBatch(keep).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
