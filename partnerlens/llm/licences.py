@@ -1,18 +1,21 @@
 """Licence notices in texts, by a passage classifier that a template comparison confirms.
 
-A logistic regression over hashed word n-grams learns each licence family
-from the standard notices below and their shortened variants, and the class
-"unknown" from paragraphs of the corpus that share no licence vocabulary and
-from notices with their naming words removed. Passages are windows of words that
-may run over the line breaks of a paragraph, so hard-wrapped notices are
-found like those on one line. A passage counts for a family if its words match
-one of the family's notices and its calibrated chance is high. SPDX tags name
-their licences and need no classifier.
+A logistic regression over hashed word n-grams judges every passage around a
+word of licence vocabulary, at several lengths, and each short line that
+holds one. It learns each licence family from notices in varied wording and
+surroundings, and the class "unknown" from ordinary sentences about licences
+and permissions, from notices without their naming words and from passages of
+the corpus that resemble no notice. A predicted family counts if the passage
+also holds most word pairs of one of its notices, or if a short line is
+little more than the licence's title. Passages run over the line breaks of a
+paragraph, so hard-wrapped notices are found like those on one line. SPDX
+tags name their licences and need no classifier.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,101 +26,142 @@ from pyspark.sql import functions as F
 
 from partnerlens.llm.rows import map_rows
 
-#: Standard notices, by family.
-NOTICES = {
+#: Titles of licences, by family.
+TITLES = {
+    "apache": ["Apache License"],
+    "mit": ["MIT License"],
+    "bsd": ["BSD License", "BSD-style License"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL License"],
+    "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL License"],
+    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL License"],
+    "mpl": ["Mozilla Public License", "MPL License"],
+    "creative-commons": ["Creative Commons Attribution License", "Creative Commons License", "CC BY", "CC BY-SA", "CC BY-NC"],
+    "cc0": ["CC0 Universal"],
+    "epl": ["Eclipse Public License", "EPL License"],
+    "isc": ["ISC License"],
+    "unlicense": ["Unlicense"],
+}
+#: How texts say that a licence applies to them.
+PHRASES = ["Licensed under the {}", "Licensed under {}", "Released under the {}", "Licensed under the terms of the {}"]
+#: Sentences of standard notices, by family.
+SENTENCES = {
     "apache": [
-        "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License.",
     ],
     "mit": [
-        "Released under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
         "of the Software.",
     ],
     "bsd": [
-        "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
     "gpl": [
-        "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ],
     "lgpl": [
-        "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License",
     ],
     "agpl": [
-        "Licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License, version 2.0.",
     ],
     "creative-commons": [
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "cc0": [
-        "Released under CC0 1.0 Universal.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
         "this work.",
     ],
     "epl": [
-        "Licensed under the Eclipse Public License, version 2.0.",
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
         "2.0",
     ],
     "isc": [
-        "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "unlicense": [
-        "Released under the Unlicense.",
         "This is free and unencumbered software released into the public domain.",
     ],
 }
+#: Notices that may stand anywhere in a text.
+NOTICES = {family: [phrase.format(title) for title in titles for phrase in PHRASES] + SENTENCES[family]
+           for family, titles in TITLES.items()}
+#: Ordinary sentences with licence vocabulary; a naming word takes the place in brackets.
+ORDINARY = [
+    "The {} group lost its fishing license after the storm.",
+    "A driving licence was released to the {} driver under the new rules.",
+    "She renewed her licence at the {} office on Monday.",
+    "The council licensed the bar under the {} bridge for one more year.",
+    "He asked {} for permission to leave early.",
+    "Under the {} roof nobody needs a license to sing.",
+    "The minister released the {} report and waived the licence fee.",
+    "Students of {} were granted permission to use the hall.",
+    "Our lawyers compared the {} license with three others.",
+    "The {} pilots keep their licence in the cockpit.",
+    "A television licence costs more than the {} ticket.",
+    "The doctor was licensed under the old {} law.",
+    "They redistribute food to {} families every week.",
+    "The shop is licensed to sell wine, says {}.",
+    "The hall was licensed under the {} management for weddings.",
+    "Cafes licensed under the {} tower close at ten.",
+    "Dogs released under the {} fence need no permission.",
+    "A nurse licensed under {} rules may work there.",
+    "Without a {} licence the truck may not enter the city.",
+    "The film was released under the {} label and its makers hold a licence to shoot.",
+]
 FAMILIES = (*NOTICES, "unknown")
 #: Words that name a family; a notice without them is unknown.
 NAMES = {"apache", "mit", "bsd", "gnu", "lesser", "mozilla", "cc", "creative", "commons", "by", "nc", "sa",
-         "affero", "cc0", "eclipse", "isc", "unlicense", "unencumbered"}
-#: Every notice has one of these stems, so other passages need no classifier.
-VOCABULARY = re.compile(r"licen[cs]e|redistribut|permission|unencumbered|waived|cc0", re.IGNORECASE)
+         "affero", "cc0", "eclipse", "isc", "unlicense", "unencumbered", "gpl", "lgpl", "agpl", "mpl", "epl"}
+#: Every notice has one of these, so other passages need no classifier.
+VOCABULARY = re.compile(r"licen[cs]e|redistribut|permission|unencumbered|waived|cc0|\b(?:[al]?gpl|[em]pl|cc)\b", re.IGNORECASE)
 SPDX = re.compile(
     r"(?i:SPDX-License-Identifier:)[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)")
 #: Licence names in an SPDX expression; exceptions after WITH are none.
 SPDX_NAME = re.compile(r"(?<![\w.+:-])(?!(?:AND|OR|WITH)\b)(?<!WITH )[A-Za-z][A-Za-z0-9.+-]*")
 HASHED = 1 << 12
-#: Most paragraphs of the corpus that a fit gathers as unknown.
+#: Most passages of the corpus that a fit gathers as unknown.
 FIT_ROWS = 2000
-CHANCE = 0.7
+#: Least chance that a passage is a notice at all, and that it is one of a family; passages that name two licences share it.
+CHANCE, SHARED = 0.6, 0.05
+#: Share of a notice's word pairs that a passage must hold, and of a title's and a short line's words that both have.
 MATCH = 0.6
-#: Most words on each side of a match that its passage takes from the same lines.
+#: Words on each side of a licence word that make up its passages, longest first.
+REACHES = (28, 10, 4)
+#: Most words of a line that may be a title.
+TITLE_WORDS = 10
+#: Most words on each side of a match that its notice takes from the same lines.
 AROUND = 8
 _WORD = re.compile(r"[^\W_]+")
 _BLANK = re.compile(r"\n[^\S\n]*(?=\n)")
 
 
 def words_of(text: str) -> list[str]:
-    """Words of a paragraph in lower case, numbers left out."""
-    return [word for word in _WORD.findall(text.lower()) if not word.isdigit()]
+    """Words of a paragraph in lower case, numbers left out and "licence" spelt "license"."""
+    return [word.replace("licence", "license") for word in _WORD.findall(text.lower()) if not word.isdigit()]
+
 
+def n_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words, and hashed pairs of neighbouring words, in order."""
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    one, two = (np.array([xxhash.xxh32_intdigest(run) % HASHED for run in runs], np.int64) for runs in (words, pairs))
+    return one, two
 
-def n_grams(words: list[str]) -> np.ndarray:
-    """Hashed words and word pairs of a paragraph, each once."""
-    runs = words + [f"{a} {b}" for a, b in zip(words, words[1:])]
-    return np.unique(np.array([xxhash.xxh32_intdigest(run) % HASHED for run in runs], np.int64))
+
+def distinct_grams(words: list[str]) -> np.ndarray:
+    """Hashed words and word pairs, each once."""
+    return np.unique(np.concatenate(n_grams(words)))
 
 
 class Classifier(NamedTuple):
@@ -134,79 +178,85 @@ class Classifier(NamedTuple):
         return powers / powers.sum()
 
 
-def examples(paragraphs: list[str], seed: int = 5) -> list[tuple[np.ndarray, int]]:
-    """Notices, their shortened variants and, as unknown, nameless notices and ``paragraphs``."""
+def examples(passages: list[np.ndarray], seed: int = 5) -> list[tuple[np.ndarray, int]]:
+    """N-grams and class of notices in varied wording and surroundings and, as unknown, of ordinary sentences and ``passages``."""
     random = np.random.default_rng(seed)
-    found = [(words_of(text), len(NOTICES)) for text in paragraphs]
-    for family, notices in enumerate(NOTICES.values()):
-        for words in map(words_of, notices):
-            found += [(words, family)] * 5
+    unknown = len(NOTICES)
+    ordinary = [words_of(text.format(name)) for text in ORDINARY for name in ["", *sorted(NAMES)]]
+    found = [(grams, unknown) for grams in passages] + [(distinct_grams(words), unknown) for words in ordinary]
+    around = [distinct_grams([word for word in words_of(text.format("")) if not VOCABULARY.search(word)]) for text in ORDINARY]
+    around += passages
+    for family, (name, notices) in enumerate(NOTICES.items()):
+        given = [words_of(notice) for notice in [*TITLES[name], *(f"License: {title}" for title in TITLES[name]), *notices]]
+        for words in given:
             if NAMES & set(words):
-                found += [([w for w in words if w not in NAMES], len(NOTICES))] * 5
-            for _ in range(40):
-                kept = [word for word in words if word in NAMES or random.random() > 0.15]
-                found.append((kept, family))
-    return [(n_grams(words), family) for words, family in found if words]
-
-
-def fit(paragraphs: list[str], steps: int = 200) -> Classifier:
-    """A classifier with ``paragraphs`` as further unknown examples; every fifth example calibrates it."""
-    given = examples(paragraphs)
+                found += [(distinct_grams([w for w in words if w not in NAMES]), unknown)] * 2
+            for k in range(max(12, 240 // len(given))):
+                kept = [word for word in words if word in NAMES or random.random() > 0.1 * (k % 3)]
+                grams = distinct_grams(kept)
+                for _ in range(k % 4):
+                    grams = np.union1d(grams, around[random.integers(len(around))])
+                found.append((grams, family))
+    return [(grams, family) for grams, family in found if len(grams)]
+
+
+def fit(passages: list[np.ndarray], steps: int = 200) -> Classifier:
+    """A classifier with the n-grams of ``passages`` as further unknown examples; every fifth example calibrates it."""
+    given = examples(passages)
     rows = np.zeros((len(given), HASHED), np.float32)
     for row, (grams, _) in zip(rows, given):
         row[grams] = 1 / np.sqrt(len(grams))
     wanted = np.eye(len(FAMILIES), dtype=np.float32)[[family for _, family in given]]
     share = 1 / np.maximum(1, wanted.sum(axis=0))
-    learnt = np.arange(len(given)) % 5 > 0
+    share[-1] *= 3
+    kept = np.arange(len(given)) % 5 == 0
+    held, truth, balance = rows[kept], wanted[kept], (wanted @ share)[~kept, None]
+    rows, wanted = rows[~kept], wanted[~kept]
     weights, biases = np.zeros((HASHED, len(FAMILIES)), np.float32), np.zeros(len(FAMILIES), np.float32)
 
     def chances(logits: np.ndarray) -> np.ndarray:
         powers = np.exp(logits - logits.max(axis=1, keepdims=True))
         return powers / powers.sum(axis=1, keepdims=True)
 
-    balance = (wanted @ share)[learnt, None]
     for _ in range(steps):
-        slope = (chances(rows[learnt] @ weights + biases) - wanted[learnt]) * balance
-        weights -= 2 * (rows[learnt].T @ slope + 1e-4 * weights)
+        slope = (chances(rows @ weights + biases) - wanted) * balance
+        weights -= 2 * (rows.T @ slope + 1e-4 * weights)
         biases -= 0.2 * slope.sum(axis=0)
-    logits, truth = rows[~learnt] @ weights + biases, wanted[~learnt]
-    losses = {t: -np.log(np.maximum((chances(logits / t) * truth).sum(axis=1), 1e-9)).mean() for t in (0.3, 0.5, 0.7, 1, 1.5, 2, 3)}
+    logits = held @ weights + biases
+    losses = {t: -np.log(np.maximum((chances(logits / t) * truth).sum(axis=1), 1e-9)).mean()
+              for t in (0.1, 0.2, 0.3, 0.5, 0.7, 1, 1.5, 2, 3)}
     return Classifier(weights, biases, min(losses, key=losses.get))
 
 
-def _templates() -> list[tuple[str, frozenset[str], int]]:
-    """Family, distinct words and window length, in words, of each notice."""
-    given = [(family, words_of(notice)) for family, notices in NOTICES.items() for notice in notices]
-    return [(family, frozenset(words), len(words) + len(words) // 4 + 2) for family, words in given]
+def _pairs(words: list[str]) -> list[tuple[str, str]]:
+    return list(zip(words, words[1:]))
 
 
-TEMPLATES = _templates()
-_REACH = max(length for _, _, length in TEMPLATES)
+#: Distinct word pairs, naming words and longest stretch, in words, of each family's notices.
+TEMPLATES = {family: [(frozenset(_pairs(words)), NAMES & set(words), len(words) + len(words) // 4 + 5)
+                      for words in map(words_of, notices)] for family, notices in NOTICES.items()}
 
 
-def matches(words: list[str], notice: frozenset[str], length: int) -> Iterator[tuple[int, int]]:
-    """First and last word of each best window that has at least ``MATCH`` of a notice's words, its naming words all among them."""
-    names = notice & NAMES
-    if not names <= set(words):
-        return
-    places = [k for k, word in enumerate(words) if word in notice]
-    counts: dict[str, int] = {}
-    first, best = 0, None
-    for last, place in enumerate(places):
-        counts[words[place]] = counts.get(words[place], 0) + 1
-        while place - places[first] >= length or counts[words[places[first]]] > 1:
-            word = words[places[first]]
-            counts[word] -= 1
-            if not counts[word]:
-                del counts[word]
-            first += 1
-        if best and places[first] > best[2]:
-            yield best[1:]
-            best = None
-        if len(counts) >= MATCH * len(notice) and names <= counts.keys() and (not best or len(counts) > best[0]):
-            best = len(counts), places[first], place
-    if best:
-        yield best[1:]
+def match(words: list[str], pairs: frozenset[tuple[str, str]], names: set[str], length: int) -> tuple[int, int] | None:
+    """First and last word of the stretch with most of a notice's word pairs, if it has enough of them and all naming words."""
+    places = [(k, pair) for k, pair in enumerate(_pairs(words)) if pair in pairs]
+    best = None
+    for at, (first, _) in enumerate(places):
+        inside = [(k, pair) for k, pair in places[at:at + length] if k - first < length]
+        held, last = len({pair for _, pair in inside}), inside[-1][0] + 1
+        if held >= MATCH * len(pairs) and names <= set(words[first:last + 1]) and (not best or held > best[0]):
+            best = held, first, last
+    return best and best[1:]
+
+
+def is_title(line: list[str], family: str) -> bool:
+    """Whether a line says little more than the title of one of a family's licences."""
+    said = set(line) | {"license"}
+    for title in TITLES[family]:
+        wanted = set(words_of(title)) | {"license"}
+        if NAMES & wanted <= said and len(said & wanted) >= MATCH * len(said | wanted):
+            return True
+    return False
 
 
 def spdx_family(name: str) -> str:
@@ -218,21 +268,34 @@ def spdx_family(name: str) -> str:
     return stem if stem in NOTICES else name
 
 
-def _near_vocabulary(paragraph: str) -> Iterator[list[re.Match]]:
-    """Runs of a paragraph's words that reach as far as a notice can around words of ``VOCABULARY``."""
-    words = [m for m in _WORD.finditer(paragraph) if not m[0].isdigit()]
-    run = None
-    for k, word in enumerate(words):
-        if VOCABULARY.search(word[0]):
-            first, end = max(0, k - _REACH - AROUND), k + _REACH + AROUND + 1
-            if run and first <= run[1]:
-                run = run[0], end
-            else:
-                if run:
-                    yield words[slice(*run)]
-                run = first, end
-    if run:
-        yield words[slice(*run)]
+def _confirmed(words: list[re.Match], lines: list[int], classifier: Classifier) -> Iterator[tuple[int, int, str]]:
+    """First word, last word and family of each notice in a paragraph's ``words``, which stand in ``lines``."""
+    said = [word[0].lower().replace("licence", "license") for word in words]
+    one, two = n_grams(said)
+    told: dict[str, range] = {}
+
+    def families(first: int, end: int) -> list[str]:
+        *chances, unknown = classifier.chances(np.unique(np.concatenate([one[first:end], two[first:end - 1]])))
+        return [family for family, chance in zip(NOTICES, chances) if chance >= SHARED] if unknown <= 1 - CHANCE else []
+
+    for place, word in enumerate(said):
+        if not VOCABULARY.search(word):
+            continue
+        first, end = bisect_left(lines, lines[place]), bisect_right(lines, lines[place])
+        for family in families(first, end) if end - first <= TITLE_WORDS else ():
+            if is_title(said[first:end], family):
+                yield first, end - 1, family
+        for reach in REACHES:
+            first, end = max(0, place - reach), min(len(said), place + reach + 1)
+            for family in families(first, end):
+                # A passage inside the last notice of its family tells nothing new.
+                if place in told.get(family, ()):
+                    continue
+                found = [span for template in TEMPLATES[family] if (span := match(said[first:end], *template))]
+                for low, high in found:
+                    yield first + low, first + high, family
+                if found:
+                    told[family] = range(first + min(found)[0], first + max(high for _, high in found) + 1)
 
 
 def notices_in(text: str, classifier: Classifier) -> list[tuple[int, int, str]]:
@@ -244,25 +307,16 @@ def notices_in(text: str, classifier: Classifier) -> list[tuple[int, int, str]]:
     for end in [*(m.start() for m in _BLANK.finditer(text)), len(text)]:
         paragraph, begin = text[at:end], at
         at = end
-        for run in _near_vocabulary(paragraph) if VOCABULARY.search(paragraph) else ():
-            words = [word[0].lower() for word in run]
-            for family, notice, length in TEMPLATES:
-                for first, last in matches(words, notice, length):
-                    line = paragraph.rfind("\n", 0, run[first].start()) + 1
-                    stop = paragraph.find("\n", run[last].end())
-                    stop = len(paragraph) if stop < 0 else stop
-                    low, high = first, last
-                    while low and first - low < AROUND and run[low - 1].start() >= line:
-                        low -= 1
-                    while high + 1 < len(run) and high - last < AROUND and run[high + 1].end() <= stop:
-                        high += 1
-                    passage = words[low:high + 1]
-                    chances = classifier.chances(n_grams(passage))
-                    if FAMILIES[int(chances.argmax())] == family and chances.max() >= CHANCE and any(map(VOCABULARY.search, passage)):
-                        whole_start = not low or run[low - 1].start() < line
-                        whole_end = high + 1 == len(run) or run[high + 1].start() >= stop
-                        found.append((begin + (line if whole_start else run[low].start()),
-                                      begin + (stop if whole_end else run[high].end()), family))
+        if not VOCABULARY.search(paragraph):
+            continue
+        words = [m for m in _WORD.finditer(paragraph) if not m[0].isdigit()]
+        breaks = [m.start() for m in re.finditer("\n", paragraph)]
+        lines = [bisect_left(breaks, word.start()) for word in words]
+        for first, last, family in _confirmed(words, lines, classifier):
+            low, high = bisect_left(lines, lines[first]), bisect_right(lines, lines[last]) - 1
+            start = words[first - AROUND].start() if first - low > AROUND else ([-1] + breaks)[lines[first]] + 1
+            stop = words[last + AROUND].end() if high - last > AROUND else (breaks + [len(paragraph)])[lines[last]]
+            found.append((begin + start, begin + stop, family))
     kept: dict[str, list[tuple[int, int, str]]] = {}
     for start, end, family in sorted(found):
         own = kept.setdefault(family, [])
@@ -272,23 +326,46 @@ def notices_in(text: str, classifier: Classifier) -> list[tuple[int, int, str]]:
     return sorted(span for own in kept.values() for span in own)
 
 
+def _resembles_notice(words: list[str]) -> bool:
+    return any(match(words, *template) for templates in TEMPLATES.values() for template in templates) or any(
+        is_title(words, family) for family in TITLES)
+
+
+def unknown_passages(text: str, place: int) -> Iterator[np.ndarray]:
+    """N-grams of two passages of a text that resemble no notice: one near word ``place``, one around a licence word."""
+    words, reach = words_of(text), REACHES[1]
+    if not words:
+        return
+    licensed = [k for k, word in enumerate(words) if VOCABULARY.search(word)]
+    for at in [place % len(words), *(licensed[place % len(licensed):][:1] if licensed else ())]:
+        passage = words[max(0, at - reach):at + reach + 1]
+        if not _resembles_notice(passage):
+            yield distinct_grams(passage)
+
+
 def find_licences(docs: DataFrame, most: int = FIT_ROWS) -> DataFrame:
     """``doc_id, families, notices`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``notices`` lists ``family:start:end`` of each licence notice, in code
     points, end exclusive, and ``families`` the distinct families in order of
     name; both are comma-joined and empty without a notice or for a NULL text.
-    A notice takes whole lines, but of long lines only the words around it. The classifier is fitted on the
-    driver with the first line of at most ``most`` documents, those of lowest
-    hash of the id, as further unknown examples. Only documents of low hash,
-    about four for each one wanted, are looked at, so that all tasks together
-    send few lines to the driver.
+    A notice takes whole lines, but of long lines only the words around it.
+    The classifier is fitted on the driver with the n-grams of at most
+    ``most`` short passages of the corpus as further unknown examples. They
+    come from documents of low hash of the id, about four for each one
+    wanted, so that all tasks together send little to the driver.
     """
     share = 4 * (most + 100) / max(1, docs.count())
     low = F.xxhash64("doc_id") < int(2 ** 64 * share) - 2 ** 63 if share < 1 else F.lit(True)
-    sample = docs.where(low & F.col("text").isNotNull()).select("doc_id", F.substring_index("text", "\n", 1).alias("line")).where(
-        ~F.col("line").rlike(f"(?i){VOCABULARY.pattern}")).orderBy(F.xxhash64("doc_id"), "line").limit(most)
-    classifier = fit([row.line[:1000] for row in sample.select("line").collect()])
+
+    def passages(rows: Iterator[tuple]) -> Iterable[tuple]:
+        for order, text in rows:
+            for grams in unknown_passages(text, order % (1 << 31)):
+                yield order, grams.astype("<i8").tobytes()
+
+    sample = map_rows(docs.where(low & F.col("text").isNotNull()).select(F.xxhash64("doc_id"), "text"), passages,
+                      {"order": "long", "grams": "binary"}).orderBy("order", "grams").limit(most)
+    classifier = fit([np.frombuffer(row.grams, "<i8") for row in sample.select("grams").collect()])
 
     def scan(rows: Iterator[tuple]) -> Iterable[tuple]:
         for doc_id, text in rows:
