@@ -2,15 +2,18 @@
 
 Every vector is projected on many directions and each projection is kept as a
 sorted array. A query opens a window around its own projection in each array;
-a vector collides where it falls into the window. Windows widen step by step
-(the same arrays serve every width) until enough vectors collide often
-enough, and all of those are compared exactly. Vectors of equal length that
+a vector collides where it falls into the window. Vectors that collide often
+enough are compared exactly. Windows start narrow and widen step by step (the
+same arrays serve every width) until they are wide enough for every vector as
+near as the last one wanted to have collided. Vectors of equal length that
 are near by inner product are near by distance too; other lengths are evened
 out by one more component.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +23,11 @@ NEIGHBOURS = 20
 #: Least number of directions, which are whole orthonormal bases of the vectors' space.
 DIRECTIONS = 128
 #: Share of the directions in which a vector must collide.
-COLLIDING = 0.9
-#: Share of a shard, beside the neighbours asked for, that must collide before windows stop widening.
-VERIFIED = 0.08
+COLLIDING = 0.8
+#: Share in which a vector as near as the last one wanted is expected to collide before windows stop widening.
+EXPECTED = 0.815
 #: Half width of the first window, in standard deviations, and the factor between widths.
-FIRST_WIDTH, WIDER = 1.0, 1.12
+FIRST_WIDTH, WIDER = 0.1, 1.05
 SHARD_ROWS = 16384
 QUERY_ROWS = 4096
 
@@ -33,7 +36,7 @@ class Shard:
     """Sorted projections of some vectors."""
 
     def __init__(self, vectors: np.ndarray, longest: float, seed: int = 7):
-        self.vectors = vectors
+        self.vectors, self.longest = vectors, longest
         rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
         width = vectors.shape[1] + 1
         random = np.random.default_rng(seed)
@@ -60,28 +63,36 @@ class Shard:
         return len(places) - np.bincount(np.concatenate(outside), minlength=n)
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Vectors that collide often in the narrowest windows where at least ``wanted`` do."""
+        """Vectors that collide often in the narrowest windows that are sure to hold the ``wanted`` nearest."""
+        # Its length does not change which vectors are nearest.
+        query = query * (self.longest / np.sqrt(query @ query))
         places = self.directions[:, :-1] @ query
-        enough = COLLIDING * len(places)
         wanted = min(wanted, len(self.vectors))
-
-        def colliding(level: int) -> np.ndarray:
-            return np.nonzero(self.collisions(places, level) >= enough)[0]
-
-        # The last query's width is a good guess; the narrowest sufficient width does not depend on it.
-        found = colliding(self.level)
-        while len(found) < wanted:
-            self.level += 1
-            found = colliding(self.level)
+        first = FIRST_WIDTH * self.spread
+        reach = first * np.sqrt(self.directions.shape[1]) / NormalDist().inv_cdf((1 + EXPECTED) / 2)
+
+        def level_of(width: float, narrowest: float) -> int:
+            return max(0, int(np.ceil(np.log(max(width, narrowest) / narrowest) / np.log(WIDER))))
+
+        # Wider windows never lose a vector, so ever fewer widths are left: all up to ``low`` are too narrow, ``high`` is not.
+        low, high = -1, level_of(2 * self.longest, first) + 1
+        level, kept = min(self.level, high), None
+        while kept is None or high - low > 1:
+            found = np.nonzero(self.collisions(places, level) >= COLLIDING * len(places))[0]
+            needed = high
             if len(found) >= wanted:
-                return found
-        while self.level:
-            narrower = colliding(self.level - 1)
-            if len(narrower) < wanted:
-                break
-            self.level -= 1
-            found = narrower
-        return found
+                last = np.partition(self.vectors[found] @ query, -wanted)[-wanted]
+                needed = level_of(np.sqrt(max(0.0, 2 * self.longest ** 2 - 2 * last)), reach)
+            if level >= min(needed, high):
+                low, high, kept = max(low, min(needed, level) - 1), level, found
+                level = low + 1
+            else:
+                low = level
+                if needed < high:
+                    high, kept = needed, None
+                level = (low + high + 1) // 2
+        self.level = high
+        return kept
 
 
 def usable(vector: str) -> Column:
@@ -112,7 +123,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> Data
             stored = stored.sort_values("vec_id")
             ids, shard = stored["vec_id"].to_numpy(), Shard(np.stack(stored["embedding"]), longest)
             for query_id, query in zip(asked["vec_id"], asked["embedding"]):
-                near = shard.candidates(query, k + 1 + int(VERIFIED * len(ids)))
+                near = shard.candidates(query, k + 1)
                 near = near[ids[near] != query_id]
                 scores = (shard.vectors[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
