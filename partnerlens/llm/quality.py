@@ -20,13 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens.llm.rows import map_rows
-from partnerlens.session import checkpointed
 
 HASHED = 1024
 #: Most trusted, and most unlabelled, texts that a fit gathers.
 FIT_ROWS = 6000
-#: With fewer unlabelled texts than this, a fit takes texts of all documents as unlabelled.
-LEAST_ROWS = 100
 STEPS = 300
 #: At this length a text's features count half.
 SHORT_BYTES = 200
@@ -140,20 +137,16 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> Scorer:
     """A scorer fitted on ``docs`` outside the held-out fold.
 
     Trusted texts have ``quality`` 1 in ``labels`` (``doc_id``, ``quality``);
-    texts that ``labels`` lacks are unlabelled. If ``labels`` leaves too few,
-    a sample of all documents is, whatever their labels. At most ``most`` of each,
-    chosen by a hash of the id, are read and gathered for the fit.
+    the unlabelled ones are a sample of all documents, their labels ignored, so
+    they hold good texts in the share that the corpus has. At most ``most`` of
+    each, chosen by a hash of the id, are read and gathered for the fit.
     """
     def chosen(ids: DataFrame, good: int) -> DataFrame:
         ids = ids.where("doc_id is not null").where(~in_held_out_fold()).select("doc_id").distinct()
         return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("good", F.lit(good))
 
-    unlabelled = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-    others = checkpointed(chosen(unlabelled, 0))
-    if others.count() < min(most, LEAST_ROWS):
-        others = chosen(docs, 0)
     # At most 2 * most ids.
-    wanted = chosen(labels.where("quality = 1"), 1).unionByName(others)
+    wanted = chosen(labels.where("quality = 1"), 1).unionByName(chosen(docs, 0))
 
     def describe(rows: Iterator[tuple]) -> Iterable[tuple]:
         for good, text in rows:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerlens.llm.components import components
+from partnerlens.functions.graphs import components
 from partnerlens.llm.rows import map_rows
 from partnerlens.session import checkpointed
 
@@ -140,11 +140,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
 def keep_one_each(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, that of the smallest ``doc_id``; rows without an id come last.
 
-    Rows are told apart by a number of their own, so ids may repeat or be NULL.
+    Rows are told apart by a number of their own, so ids may repeat or be NULL, and other columns may have any names.
     """
-    numbered = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), words, radius)
-    first = F.min(F.struct(F.col("id").isNull(), "id", "_row"))
-    kept = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
-        numbered.select("_row", F.col("doc_id").alias("id")), "_row").groupBy("component_id").agg(first.alias("first"))
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    numbered = checkpointed(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words, radius)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = groups.select(F.col("doc_id").alias("row"), "component_id").join(
+        numbered.select("row", F.col("doc.doc_id").alias("id")), "row").groupBy("component_id").agg(first.alias("first"))
+    return numbered.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
