@@ -1,9 +1,9 @@
-"""All order measures of the report from one pass over the orders.
+"""All order measures of the report at once.
 
-Orders are summed twice in one grouping, per customer and per store, so that
-a second, much smaller grouping can count distinct customers and stores next
-to the plain sums. ``order_measures`` does this for one set of keys;
-``drilldown`` for every level of the network from the same sums.
+``order_measures`` sums orders twice in one grouping, per customer and per
+store, so that a second, much smaller grouping can count distinct customers
+and stores next to the plain sums. ``drilldown`` gives the same measures for
+every level of the network.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.calendar import DEFAULT_SPAN, Grain, Span, in_span, period_label, period_start
@@ -81,26 +81,53 @@ def order_measures(tables: Tables, scope: Scope, grain: Grain, span: Span | None
     return _totals(members, keys, adds)
 
 
+def _new_customers(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and for each level, the customers whose first row of a period and group of that level stands there.
+
+    Adding these up over a level's group counts each of its customers once.
+    Every level uses the same order of rows, so they are sorted once.
+    """
+    buyers = orders.where(delivered() & F.col("user_id").isNotNull()).select(
+        *keys, "user_id", _counted(F.col("is_first_order")).alias("first")).repartition(PERIOD, "user_id", "country")
+    columns = []
+    for level, names in LEVELS.items():
+        rows = Window.partitionBy(PERIOD, "user_id", *names).orderBy(*LEVELS["store"][len(names):], "first").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        columns += [(F.count(F.lit(1)).over(rows) == 1).cast("int").alias(f"active_{level}"),
+                    ((F.col("first") == 1) & (F.sum("first").over(rows) == 1)).cast("int").alias(f"activated_{level}")]
+    return buyers.select(*keys, *columns).groupBy(*keys).agg(
+        *[F.sum(f"{kind}_{level}").alias(f"{kind}_{level}") for level in LEVELS for kind in ("active", "activated")])
+
+
 def drilldown(tables: Tables, scope: Scope, grain: Grain = Grain.MONTH, span: Span | None = None) -> DataFrame:
     """Every order measure per period for each country, partner, city and store, in one table.
 
     All stores with a country count, independent ones (NULL partner) as a
-    group of their own; ``scope`` gives the dates. Orders are summed per store
-    and customer before they are copied for the levels.
+    group of their own; ``scope`` gives the dates. Orders and customers are
+    both reduced to a row per store and period before they are copied for the
+    levels.
     """
     first, last = scope.envelope(tables, span or DEFAULT_SPAN[grain])
     dated = tables.delivery_orders.where(in_span(F.col("order_date"), F.lit(first), F.lit(last))).drop("city")
     stores = tables.stores.where(F.col("country").isNotNull()).select(*LEVELS["store"])
-    names = [*LEVELS["store"], PERIOD, "user_id"]
-    facts, adds = measured(join_small(dated, stores, "store_id").withColumn(PERIOD, period_start(F.col("order_date"), grain)), *names)
-    sums = [F.sum(name).alias(name) for name in adds]
-    own = facts.groupBy(*names).agg(*sums).withColumn("_store", F.col("store_id"))
-    members = own.groupingSets([[*level, PERIOD, member] for level in LEVELS.values() for member in ("user_id", "_store")],
-                               *names, "_store").agg(
-        F.grouping("user_id").alias("by_store"),
+    orders = join_small(dated, stores, "store_id").withColumn(PERIOD, period_start(F.col("order_date"), grain))
+    names = [*LEVELS["store"], PERIOD]
+    facts, adds = measured(orders, *names)
+    own = facts.groupBy(*names).agg(*[F.sum(name).alias(name) for name in adds]).unionByName(
+        _new_customers(orders, names), allowMissingColumns=True).withColumn("_store", F.col("store_id"))
+    members = own.groupingSets([[*level, PERIOD, "_store"] for level in LEVELS.values()], *names, "_store").agg(
         F.when(F.grouping("partner") == 1, "country").when(F.grouping("city") == 1, "partner")
-        .when(F.grouping("store_id") == 1, "city").otherwise("store").alias("level"), *sums)
-    found = _totals(members, ["level", *LEVELS["store"], PERIOD], adds)
+        .when(F.grouping("store_id") == 1, "city").otherwise("store").alias("level"),
+        *[F.sum(name).alias(name) for name in own.columns if name not in (*names, "_store")])
+
+    def customers(kind: str) -> Column:
+        own_level = F.coalesce(*[F.when(F.col("level") == level, F.col(f"{kind}_{level}")) for level in LEVELS])
+        return F.coalesce(F.sum(own_level), F.lit(0))
+
+    found = members.groupBy("level", *names).agg(
+        *[F.sum(name).alias(name) for name in adds], customers("activated").alias("users_activated"),
+        customers("active").alias("active_users"), F.count_if(F.col("orders") > 0).alias("active_stores"),
+    ).withColumns({"delivered": F.col("orders"), "delivered_orders": F.col("orders")})
     return found.select(
         "level", *LEVELS["store"], period_label(F.col(PERIOD), grain).alias("period"), "total_placed", "failed_total",
         rate_pct(F.col("failed_total"), F.col("total_placed")).alias("failed_rate_pct"),

@@ -124,6 +124,18 @@ def test_missing_partner_and_city_are_groups(spark):
                            ("city", "NORDA", None, None, 1, 0, 0, None), ("store", "NORDA", None, 2, 1, 0, 0, None)], key=str)
 
 
+def test_a_customer_counts_once_at_every_level(spark):
+    t = tables(spark, stores=[store(1, city="A"), store(2, city="A"), store(3, city="B"), store(4, city="B", partner="OTHER")],
+               orders=[order(k, k % 4 + 1, "2026-01-13", user=7, is_first_order=k == 6) for k in range(8)] + [order(9, 1, "2026-01-13", user=None)])
+    rows = rollup.drilldown(t, RUN)
+    assert found(rows.where("partner is null or partner = 'NORDA'"), "level", "city", "store_id", "active_users", "users_activated") == sorted([
+        ("country", None, None, 1, 1), ("partner", None, None, 1, 1), ("city", "A", None, 1, 0), ("city", "B", None, 1, 1),
+        ("store", "A", 1, 1, 0), ("store", "A", 2, 1, 0), ("store", "B", 3, 1, 1)], key=str)
+    # Rows per customer are never copied for the levels.
+    copies = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert copies and not [line for line in copies if "user_id" in line]
+
+
 def test_equal_peers_share_a_position(spark):
     t = tables(spark, stores=[store(k, partner=f"P{k}") for k in range(4)],
                orders=[order(k, k, "2026-01-13", gmv=gmv) for k, gmv in enumerate([5, 9, 9, 1])])
