@@ -13,14 +13,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partnerlens.functions.joins import join_small
-from partnerlens.session import stored_copy
+from partnerlens.functions.joins import at_most, broadcast_limit, join_small
+from partnerlens.session import checkpointed, stored_copy
 
 # Folder that Spark gives a partition whose value is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -76,15 +76,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, partition:
     return df.select(*[f.name for f in schema.fields])
 
 
-def _replace_partitions(rows: DataFrame, path: str, partition: str, touched: Iterable) -> None:
+def _replace_partitions(rows: DataFrame, path: str, partition: str, touched: Collection) -> None:
     """Give each ``touched`` partition of the table at ``path`` exactly its rows in ``rows``.
 
-    ``rows`` must be stored elsewhere. Partitions with new rows are overwritten
+    ``rows`` must not read the table itself. Partitions with new rows are overwritten
     in one write, which sends a partition to few tasks; the rest then get an empty file. No other folder is touched,
     and a repeated call repairs one that broke off.
     """
     (rows.hint("rebalance", F.col(partition)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
+    if not touched:
+        return
     filled = {row[0] for row in rows.select(partition).distinct().collect()}
     nothing = rows.sparkSession.createDataFrame([], rows.drop(partition).schema)
     for value in set(touched) - filled:
@@ -119,6 +121,20 @@ def refresh_table(
     return read_table(spark, path, schema, partition).where(in_range)
 
 
+def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the greatest row, column by column, of each ``key``.
+
+    Only the keys are shuffled to find repeated ones; whole rows are shuffled
+    and compared for these alone.
+    """
+    repeated = checkpointed(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key))
+    few = at_most(repeated, broadcast_limit(repeated))
+    known, unknown = rows.where(F.col(key).isNotNull()), rows.where(F.col(key).isNull())
+    single = join_small(known, repeated, key, "left_anti", small_is_bounded=few).select(*rows.columns)
+    several = join_small(known, repeated, key, "left_semi", small_is_bounded=few).select(*rows.columns).union(unknown)
+    return single.union(several.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*"))
+
+
 def merge_table(rows: DataFrame, path: str, *, key: str, partition: str) -> DataFrame:
     """Merge ``rows`` by ``key`` into the table at ``path``, stored by ``partition``; return the whole table.
 
@@ -126,12 +142,12 @@ def merge_table(rows: DataFrame, path: str, *, key: str, partition: str) -> Data
     changed; other stored rows stay. Of several new rows with one key the
     greatest, column by column, counts. Only partitions that gain, lose or
     change a row are rewritten; the search for stored keys reads two columns.
+    A new table is written directly, without a copy of the rows.
     """
     spark, schema = rows.sparkSession, rows.schema
-    new = rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
-    new = stored_copy(new, "merge")
-    touched = []
+    new, touched = _one_per_key(rows, key), []
     if matching_paths(spark, path):
+        new = stored_copy(new, "merge")
         stored, keys = read_table(spark, path, schema, partition), new.select(key)
         moved = join_small(stored.select(key, partition), keys, key, "left_semi").select(partition)
         # One value per partition, so that the scan of the stored rows is pruned to them.

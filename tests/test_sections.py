@@ -12,6 +12,7 @@ from partnerlens.operators.customers import retention
 from partnerlens.operators.history import store_names
 from partnerlens.plans.report import partner_report, report_sections, weekly_sections
 from partnerlens.session import shared_folder
+from partnerlens.sources import sinks
 from partnerlens.sources.sinks import export_ready, merge_table
 from tests.builders import frame, metric, order, store, tables
 from tests.oracle import rows_match
@@ -110,3 +111,12 @@ def test_merged_orders_move_between_days(spark):
     after = {(1, "2025-01-02", None), (2, "2025-01-02", "S"), (3, "2025-01-05", "S"), (4, "2025-01-04", "S"), (5, "None", "S")}
     assert merge(*moved) == after
     assert merge(*moved) == after
+
+
+def test_a_new_table_gets_its_rows_without_a_copy(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "stored_copy", None)
+    target = shared_folder(spark, "tests", f"orders-{uuid.uuid4().hex[:8]}")
+    orders = [order(1, 1, "2025-01-01", name="A"), order(1, 1, "2025-01-01", name="B"), order(2, 1, None), order(None, 1, "2025-01-03", name="C"),
+              order(None, 1, "2025-01-03", name="D")]
+    rows = sinks.merge_table(frame(spark, "delivery_orders", orders).drop("order_ref"), target, key="order_id", partition="order_date")
+    assert sorted((r.order_id or 0, r.store_name) for r in rows.collect()) == [(0, "D"), (1, "B"), (2, "S")]
