@@ -1,28 +1,23 @@
 """Weekly order totals kept current while orders stream in and later revisions replace earlier ones.
 
-For each order the stream keeps the highest revision seen so far in its state
+For each order the stream keeps the revisions it has received in its state
 store. When a higher one arrives, the order's old values are taken out of the
 result and its new ones put in, also where the two belong to different weeks or
 stores; repeated and outdated revisions change nothing. Each micro-batch
 writes only these changes, added up per store and week, so the stored result
 stays small and is read by adding it up.
 
-Orders are kept in blocks of neighbouring ids. New orders and their
-corrections come soon after each other, so a micro-batch touches few blocks
-and handles each as one table. The state lies in RocksDB under the query's
-checkpoint, from which a restart or another executor takes it up.
+Every order has a state entry of its own, so a micro-batch reads and writes
+only those of the orders it brings, however many are stored. The state lies in
+RocksDB under the query's checkpoint, from which a restart or another executor
+takes it up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from partnerlens.functions.calendar import Grain, period_label, period_start
 from partnerlens.functions.joins import join_small
@@ -30,37 +25,33 @@ from partnerlens.functions.predicates import delivered, has_partner, undelivered
 from partnerlens.sources.tables import Tables
 from partnerlens.streaming import kpis as streams
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-#: Neighbouring order ids that are kept together.
-BLOCK_IDS = 1000
+#: Orders are kept in RocksDB. Counting all its entries would cost another look-up for every one written.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 KEYS = ["store_id", "week"]
 MONEY = ("gmv_local", "refunded")
 #: What an order adds to its store and week; money in hundredths, next to the number of known amounts.
 COUNTS = ["placed", "delivered", "failed", *MONEY, *(f"{name}_known" for name in MONEY)]
-# Text keeps every digit of a store's id next to NULLs in pandas.
-CHANGES = "store_id string, week date, " + ", ".join(f"{name} bigint" for name in COUNTS)
-
-
-def _changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new revisions change in one block of orders: old values taken out, new ones put in."""
-    new = pd.concat(parts).drop(columns="block").assign(held=False)
-    rows = new
-    if state.exists:
-        rows = pd.concat([new, pa.ipc.open_stream(state.get[0]).read_pandas().assign(held=True)])
-    # Of equal revisions the one already held stays.
-    ordered = rows.sort_values(["order_id", "revision", "held"])
-    latest = ordered.drop_duplicates("order_id", keep="last")
-    gained = latest[~latest["held"]]
-    if len(gained):
-        table = pa.Table.from_pandas(latest.drop(columns="held"), preserve_index=False)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as writer:
-            writer.write_table(table)
-        state.update((sink.getvalue().to_pybytes(),))
-        lost = rows[rows["held"] & rows["order_id"].isin(gained["order_id"])]
-        changes = pd.concat([gained, lost.assign(**{name: -lost[name] for name in COUNTS})])
-        yield changes.loc[changes["week"].notna(), [*KEYS, *COUNTS]]
+CHANGES = "store_id bigint, week date, " + ", ".join(f"{name} bigint" for name in COUNTS)
+
+
+def _changes(received: Column) -> Column:
+    """What this micro-batch changes for an order: its new highest revision, and the one before with ``sign`` -1.
+
+    ``received`` are the order's revisions, each with the negative time of its
+    micro-batch, so that of equal revisions the one already held stays.
+    """
+    latest = F.array_max(received)
+    before = F.array_max(F.filter(received, lambda row: row["age"] != _age()))
+    return F.when(~latest.eqNullSafe(before), F.array(
+        F.struct(F.lit(1).alias("sign"), latest.alias("row")), F.struct(F.lit(-1).alias("sign"), before.alias("row"))))
+
+
+def _age() -> Column:
+    """The negative time of the running micro-batch, which is the same for all its rows and when it is run again."""
+    return -F.unix_micros(F.current_timestamp())
 
 
 def corrections_stream(tables: Tables, revisions: DataFrame, result: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
@@ -70,21 +61,25 @@ def corrections_stream(tables: Tables, revisions: DataFrame, result: str, checkp
     number. An order's highest revision counts whole, its NULLs included.
     """
     done = delivered()
-    counts = {"placed": F.lit(True), "delivered": done, "failed": undelivered(),
-              **{f"{name}_known": done & F.col(name).isNotNull() for name in MONEY}}
-    values = revisions.select(
-        F.floor(F.col("order_id") / BLOCK_IDS).alias("block"), "order_id", "revision",
-        F.col("store_id").cast("string").alias("store_id"), period_start(F.col("order_date"), Grain.WEEK).alias("week"),
-        *[F.coalesce(c, F.lit(False)).cast("int").cast("bigint").alias(name) for name, c in counts.items()],
-        *[F.coalesce(F.when(done, F.col(name) * 100), F.lit(0)).cast("bigint").alias(name) for name in MONEY])
-    changes = values.groupBy("block").applyInPandasWithState(
-        _changes, CHANGES, "orders binary", "update", GroupStateTimeout.NoTimeout)
-    conf, before = tables.spark.conf, tables.spark.conf.get(STATE_STORE_CONF)
-    conf.set(STATE_STORE_CONF, STATE_STORE)
+    money = [F.when(done, F.col(name) * 100).cast("bigint").alias(name) for name in MONEY]
+    rows = revisions.select("order_id", F.struct(
+        "revision", _age().alias("age"), "store_id", period_start(F.col("order_date"), Grain.WEEK).alias("week"),
+        F.coalesce(done, F.lit(False)).alias("delivered"), F.coalesce(undelivered(), F.lit(False)).alias("failed"), *money).alias("row"))
+    orders = rows.groupBy("order_id").agg(F.collect_list("row").alias("received"))
+    counts = {"placed": F.lit(1), "delivered": F.col("row.delivered").cast("int"), "failed": F.col("row.failed").cast("int"),
+              **{name: F.coalesce(f"row.{name}", F.lit(0)) for name in MONEY},
+              **{f"{name}_known": F.col(f"row.{name}").isNotNull().cast("int") for name in MONEY}}
+    changes = orders.select(F.explode(_changes(F.col("received"))).alias("change")).select("change.*").where("row.week is not null").select(
+        "row.store_id", "row.week", *[(F.col("sign") * counts[name]).cast("bigint").alias(name) for name in COUNTS])
+    conf = tables.spark.conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        conf.set(name, value)
     try:
         return streams.start_sums(changes, lambda batch: streams.added_up(batch, KEYS), result, checkpoint, once, KEYS, "update")
     finally:
-        conf.set(STATE_STORE_CONF, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 def read_corrections(tables: Tables, result: str) -> DataFrame:
@@ -92,7 +87,7 @@ def read_corrections(tables: Tables, result: str) -> DataFrame:
     like = tables.spark.createDataFrame([], CHANGES)
     totals = streams.added_up(streams.stored_sums(tables, result, like), KEYS)
     stores = tables.stores.where(has_partner()).select("store_id", "country", "partner")
-    own = join_small(totals.withColumn("store_id", F.col("store_id").cast("bigint")), stores, "store_id")
+    own = join_small(totals, stores, "store_id")
     weeks = streams.added_up(own.drop("store_id"), ["country", "partner", "week"])
     return weeks.where("placed > 0").select(
         "country", "partner", period_label(F.col("week"), Grain.WEEK).alias("period"), F.col("placed").alias("total_placed"),

@@ -110,6 +110,20 @@ def test_higher_revisions_replace_lower_ones_whole(spark):
         ("ua", "NORDA", "2026-01-12", 1, 1, 0, 5.0, 1.0), ("ua", "OTHER", "2026-01-19", 1, 1, 0, None, None)]
 
 
+def test_a_revision_touches_only_the_state_of_its_order(spark):
+    t = tables(spark, stores=[store(1)])
+    landing, result, state = _folders(spark, "touched")
+    touched = []
+    for revision, ids in ((1, (1, 2, 3)), (2, (2,))):
+        rows = frame(spark, "delivery_orders", [order(k, 1, "2026-01-13") for k in ids])
+        rows.withColumn("revision", F.lit(revision).cast("long")).write.mode("append").parquet(landing)
+        arriving = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+        query = corrections.corrections_stream(t, arriving, result, state)
+        query.awaitTermination()
+        touched.append(max(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]))
+    assert touched == [3, 1]
+
+
 def test_results_are_empty_before_the_first_batch_and_skip_broken_ones(spark, sf0001):
     t = load_tables(spark, sf0001)
     _, result, _ = _folders(spark, "none-yet")
